@@ -158,7 +158,11 @@ def round_half_away(value: Column) -> Column:
 
 # ---------------------------------------------------------------- JSON
 
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# Escape sequences, then string literals. Removing the escapes first lets the
+# literal pattern be a plain character class, which Java's regex engine
+# matches iteratively however long the string is.
+_ESCAPE = r"(?s)\\."
+_STRING_LITERAL = r'"[^"]*"'
 
 
 def json_render_size(payload: Column) -> Column:
@@ -175,6 +179,6 @@ def json_render_size(payload: Column) -> Column:
     numeric = ~(kind.isin("STRING", "BOOLEAN", "VOID") | kind.startswith("OBJECT") | kind.startswith("ARRAY"))
     zero = numeric & (F.try_variant_get(value, "$", "double") == F.lit(0.0))
     empty = value.isNull() | compact.isin("{}", "[]", '""', "false", "null") | F.coalesce(zero, F.lit(False))
-    outside_strings = F.regexp_replace(compact, _STRING_LITERAL, "")
+    outside_strings = F.regexp_replace(F.regexp_replace(compact, _ESCAPE, ""), _STRING_LITERAL, "")
     separators = F.length(outside_strings) - F.length(F.translate(outside_strings, ":,", ""))
     return F.when(empty, F.lit(2)).otherwise(F.length(compact) + separators).cast("int")
