@@ -1,7 +1,9 @@
 """Column expressions shared by the operators: text, time, scoring, JSON and ordering."""
 
 from feedmart.functions.columns import (
+    compact_json,
     json_render_size,
+    spaced_json_size,
     day_start,
     domain_of,
     epoch_to_utc,
@@ -23,7 +25,9 @@ from feedmart.functions.columns import (
 )
 
 __all__ = [
+    "compact_json",
     "json_render_size",
+    "spaced_json_size",
     "day_start",
     "domain_of",
     "epoch_to_utc",

@@ -165,20 +165,33 @@ _ESCAPE = r"(?s)\\."
 _STRING_LITERAL = r'"[^"]*"'
 
 
-def json_render_size(payload: Column) -> Column:
-    """Characters of a JSON value rendered with ', ' and ': ' separators.
+def compact_json(payload: Column) -> Column:
+    """The JSON text re-rendered compactly (no spaces), NULL when unparsable."""
+    return F.to_json(F.try_parse_json(payload))
+
+
+# A compact rendering of numeric zero: 0, -0, 0.0, 0E+10 and the like.
+_ZERO = r"^-?0+(\.0+)?([eE][+-]?[0-9]+)?$"
+
+
+def spaced_json_size(compact: Column) -> Column:
+    """Characters of a compact JSON text rendered with ', ' and ': ' separators.
 
-    The value is parsed once into a VARIANT and re-rendered compactly; each
-    ':' and ',' outside string literals then gains the one space the spaced
-    rendering adds. NULL, empty or unparsable text and empty values ({}, [],
-    '', 0, false, null) give 2, the size of an empty object.
+    Each ':' and ',' outside string literals gains the one space the spaced
+    rendering adds. NULL and empty values ({}, [], '', 0, false, null) give
+    2, the size of an empty object. Takes the compact text, so callers
+    render it once and reuse it.
     """
-    value = F.try_parse_json(payload)
-    compact = F.to_json(value)
-    kind = F.schema_of_variant(value)
-    numeric = ~(kind.isin("STRING", "BOOLEAN", "VOID") | kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-    zero = numeric & (F.try_variant_get(value, "$", "double") == F.lit(0.0))
-    empty = value.isNull() | compact.isin("{}", "[]", '""', "false", "null") | F.coalesce(zero, F.lit(False))
+    empty = compact.isNull() | compact.isin("{}", "[]", '""', "false", "null") | compact.rlike(_ZERO)
     outside_strings = F.regexp_replace(F.regexp_replace(compact, _ESCAPE, ""), _STRING_LITERAL, "")
     separators = F.length(outside_strings) - F.length(F.translate(outside_strings, ":,", ""))
     return F.when(empty, F.lit(2)).otherwise(F.length(compact) + separators).cast("int")
+
+
+def json_render_size(payload: Column) -> Column:
+    """Characters of a JSON value rendered with ', ' and ': ' separators.
+
+    The value is parsed into a VARIANT and re-rendered compactly; see
+    ``spaced_json_size``. NULL, empty or unparsable text gives 2.
+    """
+    return spaced_json_size(compact_json(payload))

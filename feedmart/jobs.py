@@ -40,12 +40,11 @@ def _now() -> dt.datetime:
 
 
 def _workspace(spark: SparkSession, root: str, label: str, tables: tuple[str, ...]) -> Warehouse:
+    """A fresh warehouse whose tables start from the given ones, read in place."""
     configure(spark)
     shared_dir(spark)
-    wh = Warehouse(spark, new_workspace(spark, label))
-    for name in tables:
-        wh.seed(name, read_input(spark, root, name))
-    return wh
+    bases = {name: f"{root.rstrip('/')}/{name}.parquet" for name in tables}
+    return Warehouse(spark, new_workspace(spark, label), bases=bases)
 
 
 # ---------------------------------------------------------------- staging and intermediate

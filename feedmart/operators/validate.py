@@ -20,7 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions import epoch_to_utc, is_blank_unicode, iso_text_to_utc, json_render_size, missing_text, strip_unicode
+from feedmart.functions import (
+    compact_json,
+    epoch_to_utc,
+    is_blank_unicode,
+    iso_text_to_utc,
+    missing_text,
+    spaced_json_size,
+    strip_unicode,
+)
 
 EVENT_SOURCE = "github_events"
 STORY_SOURCE = "hn_stories"
@@ -57,8 +65,12 @@ def _first_events(raw: DataFrame, batch: Sequence[str], order: str) -> DataFrame
 
 
 def clean_events(firsts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed event rows from valid first copies."""
-    return firsts.where(~F.col("_bad")).select(
+    """Typed event rows from valid first copies.
+
+    The payload is rendered once into its own column; its size is then
+    derived from that text, so the JSON is parsed once per record.
+    """
+    return firsts.where(~F.col("_bad")).withColumn("_compact", compact_json(F.col("payload"))).select(
         *keep,
         F.col("id").alias("event_id"),
         F.col("type").alias("event_type"),
@@ -68,7 +80,7 @@ def clean_events(firsts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("repo.name").alias("repo_name"),
         F.coalesce(F.col("public"), F.lit(True)).alias("public"),
         iso_text_to_utc(F.col("created_at")).alias("created_at"),
-        json_render_size(F.col("payload")).alias("payload_size"),
+        spaced_json_size(F.col("_compact")).alias("payload_size"),
     )
 
 

@@ -10,7 +10,7 @@ stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmart.plans import models as m
@@ -50,18 +50,35 @@ def build_marts(events: DataFrame, stories: DataFrame, runs: DataFrame) -> dict[
 def refresh_marts(warehouse: Warehouse) -> DataFrame:
     """Rebuild every mart from the warehouse's stored tables, replacing the old contents.
 
-    Returns one row per mart with the number of rows written, counted from
-    the written table.
+    Marts that other marts read are written first and read back, as a model
+    refers to the materialised table: the combined activity mart reads the
+    written summary mart, and the trending mart reads the written story
+    summary and the first rows of the written repository leaderboard (the
+    leaderboard's order and size cover the trending list's top 20). Row
+    counts are observed while each mart is written, so no extra pass counts
+    them. Returns one row per mart with the number of rows written.
     """
-    marts = build_marts(
-        warehouse.table("github_events_raw"), warehouse.table("hn_stories_raw"), warehouse.table("ingestion_log")
-    )
-    spark = warehouse.spark
-    counts = []
-    for name in MART_NAMES:
-        warehouse.replace(name, marts[name])
-        counts.append((name, warehouse.table(name, schema=marts[name].schema).count()))
-    return spark.createDataFrame(counts, "mart string, row_count bigint")
+    events = warehouse.table("github_events_raw")
+    stories = warehouse.table("hn_stories_raw")
+    runs = warehouse.table("ingestion_log")
+    stg_events = m.stg_github_events(events)
+    stg_stories = m.stg_hn_stories(stories)
+    counts: dict[str, int] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        seen = Observation(name)
+        warehouse.replace(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        counts[name] = int(seen.get["rows"])
+        return warehouse.table(name, schema=df.schema)
+
+    summary = write("mart_github_summary", m.mart_github_summary(m.int_github_event_counts(stg_events)))
+    write("mart_hn_top_stories", m.mart_hn_top_stories(stg_stories, m.int_hn_domain_stats(stg_stories)))
+    hn_summary = write("mart_hn_summary", m.mart_hn_summary(stg_stories))
+    leaderboard = write("mart_repo_leaderboard", m.mart_repo_leaderboard(m.int_repo_activity(stg_events)))
+    write("mart_run_health", m.mart_run_health(m.stg_ingestion_log(runs)))
+    write("mart_combined_activity", m.mart_combined_activity(summary, stg_stories))
+    write("mart_combined_trending", m.mart_combined_trending(leaderboard, hn_summary))
+    return warehouse.spark.createDataFrame([(n, counts[n]) for n in MART_NAMES], "mart string, row_count bigint")
 
 
 def read_mart_or_raw(warehouse: Warehouse, name: str) -> tuple[str, DataFrame]:

@@ -7,7 +7,9 @@ one or more *segments*:
     <root>/<table>/g=<generation>/<segment>/part-*.parquet
 
 A table reads every committed segment (one with Spark's ``_SUCCESS`` marker)
-of its newest committed generation. Appending writes a new segment into that
+of its newest committed generation. A table may also start from an existing
+Parquet table elsewhere (its *base*), read as part of generation 0 and never
+copied or changed. Appending writes a new segment into that
 generation; replacing writes a new generation, which readers see only once
 its write has committed. A segment may be given a fixed name, and writing it
 again overwrites it, so a retried micro-batch leaves exactly one copy. Old
@@ -50,10 +52,11 @@ class _Fs:
 class Warehouse:
     """Parquet tables under ``root`` with append and snapshot-replace."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _Fs(spark, self.root)
+        self.bases = dict(bases or {})
 
     # -- layout
     def _table_dir(self, name: str) -> str:
@@ -80,8 +83,16 @@ class Warehouse:
                 continue
             if self._segments(name, gen):
                 return gen
+        if name in self.bases and (below is None or below > 0):
+            return 0
         return None
 
+    def _paths(self, name: str, gen: int) -> list[str]:
+        paths = self._segments(name, gen)
+        if gen == 0 and name in self.bases:
+            paths = [self.bases[name], *paths]
+        return paths
+
     # -- reading
     def exists(self, name: str) -> bool:
         return self.current_generation(name) is not None
@@ -101,7 +112,7 @@ class Warehouse:
         """
         schema = schema or TABLES[name]
         gen = self.current_generation(name, below)
-        paths = [] if gen is None else self._segments(name, gen)
+        paths = [] if gen is None else self._paths(name, gen)
         if exclude_segment is not None:
             paths = [p for p in paths if not p.endswith("/" + exclude_segment)]
         if not paths:
@@ -130,7 +141,7 @@ class Warehouse:
         """
         if generation is None:
             gens = self._generations(name)
-            generation = (gens[-1] + 1) if gens else 0
+            generation = (gens[-1] + 1) if gens else (1 if name in self.bases else 0)
         path = f"{self._table_dir(name)}/g={generation:010d}/snapshot"
         df.write.mode("overwrite").parquet(path)
         return generation
