@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.operators import merge as k
 from feedmart.operators import quality as q
 from feedmart.operators import validate as v
-from feedmart.plans import ingest, marts, pages
+from feedmart.plans import ingest, marts, monitoring, pages
 from feedmart.plans import models as m
 from feedmart.plans import reports as r
 from feedmart.session import configure, new_workspace, shared_dir
@@ -443,3 +443,22 @@ def github_analytics_report(spark, root):
 def hn_analytics_report(spark, root):
     return pages.hn_analytics_page(_st(spark, root), q=STORY_SEARCH)
 
+
+
+# ---------------------------------------------------------------- feed health
+
+
+def poll_overlap(spark, root):
+    return monitoring.poll_overlap(_t(spark, root, "gh_event_feed"), _t(spark, root, "github_events_raw"))
+
+
+def story_score_velocity(spark, root):
+    return monitoring.story_score_velocity(_t(spark, root, "hn_story_feed"))
+
+
+def late_event_lag(spark, root):
+    return monitoring.late_event_lag(_t(spark, root, "gh_event_feed"))
+
+
+def actor_bot_share(spark, root):
+    return monitoring.actor_bot_share(_t(spark, root, "github_events_raw"))

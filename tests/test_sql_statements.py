@@ -12,10 +12,11 @@ import pytest
 
 from feedmart import jobs
 from feedmart.plans import models as m
+from feedmart.plans import monitoring as mon
 from feedmart.plans import reports as r
 from feedmart.sources import repos
 
-TABLES = ["github_events_raw", "github_repos_raw", "hn_stories_raw", "ingestion_log"]
+TABLES = ["github_events_raw", "github_repos_raw", "hn_stories_raw", "ingestion_log", "gh_event_feed", "hn_story_feed"]
 
 STATEMENTS = {
     "stg_github_events": m.STG_GITHUB_EVENTS_SQL,
@@ -67,6 +68,9 @@ STATEMENTS = {
     "platform_comparison": r.PLATFORM_COMPARISON_SQL,
     "enrich_repos": repos.ENRICH_REPOS_SQL,
     "trending_repos": repos.TRENDING_REPOS_SQL,
+    "poll_overlap": mon.POLL_OVERLAP_SQL,
+    "story_score_velocity": mon.STORY_SCORE_VELOCITY_SQL,
+    "actor_bot_share": mon.ACTOR_BOT_SHARE_SQL,
 }
 
 
