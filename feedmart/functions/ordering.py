@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.session import shared_dir
+
 
 def rank_desc_nulls_first(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add SQL ``RANK()`` over all rows by ``column`` descending, NULL first.
@@ -58,6 +60,7 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "position") ->
     partition's offset; it is broadcast, which is safe since its size is
     the partition count.
     """
+    shared_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
