@@ -462,3 +462,11 @@ def late_event_lag(spark, root):
 
 def actor_bot_share(spark, root):
     return monitoring.actor_bot_share(_t(spark, root, "github_events_raw"))
+
+
+def story_title_changes(spark, root):
+    return monitoring.story_title_changes(_t(spark, root, "hn_story_feed"))
+
+
+def language_activity(spark, root):
+    return monitoring.language_activity(_t(spark, root, "github_events_raw"), _t(spark, root, "github_repos_raw"))

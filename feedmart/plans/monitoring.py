@@ -2,8 +2,9 @@
 
 They answer operational questions about the polling itself: how much of each
 poll was already known (to size the polling interval), how fast stories gain
-points and comments between ranking polls, how late events are delivered,
-and how much of the activity comes from bot accounts.
+points and comments between ranking polls, which stories were retitled
+between polls, how late events are delivered, how much of the activity comes
+from bot accounts, and how activity spreads over repository languages.
 
 Each report keys its heavy work by record id (event id or story id), which is
 never hot, and finishes with a partial + final aggregation over a small key
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions import iso_text_to_utc, missing_text, safe_divide, seconds_between
+from feedmart.functions import is_blank_unicode, iso_text_to_utc, missing_text, safe_divide, seconds_between, strip_unicode
 
 # Suffix GitHub gives the logins of app (bot) accounts.
 BOT_LOGIN_SUFFIX = "[bot]"
@@ -268,3 +269,91 @@ select day, count(*) as events,
        count(distinct actor_login) filter (where kind = 'human') as human_actors
 from r group by day
 """
+
+
+# ---------------------------------------------------------------- retitled stories
+
+
+def story_title_changes(feed: DataFrame) -> DataFrame:
+    """Stories whose title changed between the ranking polls that carried them.
+
+    Titles are compared with leading and trailing Unicode white space
+    removed, so re-padding is not a change; blank titles and records without
+    a real id (NULL or 0) are ignored. One row per story with at least two
+    distinct titles: how many, the first and last title by poll time (then
+    arrival order), when the story was first and last seen, and the poll time
+    of the first record whose title differs from the first title.
+    """
+    obs = feed.where(
+        F.col("id").isNotNull() & (F.col("id") != F.lit(0)) & ~is_blank_unicode(F.col("title"))
+    ).select("id", "fetched_at", "seq", strip_unicode(F.col("title")).alias("title"))
+    ends = obs.groupBy("id").agg(
+        F.countDistinct("title").alias("titles"),
+        F.count(F.lit(1)).alias("observations"),
+        F.min(F.struct("fetched_at", "seq", "title")).alias("f"),
+        F.max(F.struct("fetched_at", "seq", "title")).alias("l"),
+    ).where(F.col("titles") > 1)
+    changed = (
+        obs.join(ends.select("id", F.col("f.title").alias("_first_title")), "id")
+        .where(F.col("title") != F.col("_first_title"))
+        .groupBy("id")
+        .agg(F.min("fetched_at").alias("changed_at"))
+    )
+    return ends.join(changed, "id").select(
+        F.col("id").alias("hn_id"),
+        "titles",
+        "observations",
+        F.col("f.title").alias("first_title"),
+        F.col("l.title").alias("last_title"),
+        F.col("f.fetched_at").alias("first_seen"),
+        "changed_at",
+        F.col("l.fetched_at").alias("last_seen"),
+    )
+
+
+# ---------------------------------------------------------------- languages
+
+
+def language_activity(events: DataFrame, repos: DataFrame) -> DataFrame:
+    """Per repository language: listed repositories, those with stored events, their events and stars.
+
+    Languages come from the repository table (NULL as ``unknown``); events
+    of repositories missing from it are not counted. Events are first
+    counted per repository with a partial + final aggregate, so a repository
+    holding a large share of all events reaches the join as one row; the join
+    then pairs two per-repository tables.
+    """
+    per_repo = (
+        events.where(F.col("repo_id").isNotNull()).groupBy("repo_id").agg(F.count(F.lit(1)).alias("_events"))
+    )
+    listed = repos.select("repo_id", F.coalesce(F.col("language"), F.lit("unknown")).alias("language"), "stars")
+    joined = listed.join(per_repo, "repo_id", "left")
+    per_language = joined.groupBy("language").agg(
+        F.count(F.lit(1)).alias("repositories"),
+        F.count("_events").alias("active_repositories"),
+        F.coalesce(F.sum("_events"), F.lit(0)).alias("events"),
+        F.coalesce(F.sum("stars"), F.lit(0)).alias("total_stars"),
+        F.avg("stars").alias("_avg_stars"),
+    )
+    return per_language.select(
+        "language",
+        "repositories",
+        "active_repositories",
+        "events",
+        "total_stars",
+        F.round("_avg_stars", 1).alias("avg_stars"),
+        F.round(safe_divide(F.col("events"), F.col("active_repositories")), 2).alias("events_per_active_repo"),
+    )
+
+
+LANGUAGE_ACTIVITY_SQL = """
+with per_repo as (
+  select repo_id, count(*) as n from github_events_raw where repo_id is not null group by repo_id
+)
+select coalesce(r.language, 'unknown') as language, count(*) as repositories,
+       count(p.n) as active_repositories, coalesce(sum(p.n), 0) as events,
+       coalesce(sum(r.stars), 0) as total_stars, round(avg(r.stars), 1) as avg_stars,
+       round(coalesce(sum(p.n), 0) / nullif(count(p.n), 0), 2) as events_per_active_repo
+from github_repos_raw r left join per_repo p using (repo_id)
+group by coalesce(r.language, 'unknown')
+"""

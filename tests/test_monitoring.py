@@ -153,3 +153,55 @@ def test_late_event_lag_equals_plain_python(spark, request, root_name):
         assert math.isclose(r.min_lag_seconds, min(lags)) and math.isclose(r.max_lag_seconds, max(lags))
         for p, value in ((0.5, r.p50_lag_seconds), (0.9, r.p90_lag_seconds), (0.99, r.p99_lag_seconds)):
             assert within_rank(lags, value, p, monitoring.LAG_PERCENTILE_ACCURACY), (day, p, value)
+
+
+def brute_title_changes(root: str) -> dict[int, dict]:
+    """Retitled stories, one landed record at a time."""
+    seen: dict[int, list[tuple]] = defaultdict(list)
+    for r in brute.rows(root, "hn_story_feed"):
+        title = (r["title"] or "").strip()
+        if not r["id"] or not title:
+            continue
+        seen[r["id"]].append((r["fetched_at"], r["seq"], title))
+    out = {}
+    for sid, obs in seen.items():
+        obs.sort()
+        titles = {t for _, _, t in obs}
+        if len(titles) < 2:
+            continue
+        first = obs[0][2]
+        out[sid] = {
+            "titles": len(titles),
+            "observations": len(obs),
+            "first_title": first,
+            "last_title": obs[-1][2],
+            "first_seen": obs[0][0],
+            "changed_at": min(f for f, _, t in obs if t != first),
+            "last_seen": obs[-1][0],
+        }
+    return out
+
+
+@pytest.mark.parametrize("root_name", ["odd_root", "small_root", "medium_root"])
+def test_story_title_changes_equal_plain_python(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    want = brute_title_changes(root)
+    got = {r.hn_id: {k: v for k, v in r.asDict().items() if k != "hn_id"}
+           for r in jobs.story_title_changes(spark, root).collect()}
+    assert got == want
+
+
+def test_story_title_changes_ignores_padding_and_blanks(spark):
+    feed = spark.createDataFrame(
+        [
+            story_row(1, 1, at(0), 5, 1, 0),
+            story_row(2, 2, at(60), 5, 2, 0),
+            story_row(3, 1, at(0), 6, 1, 0),
+            story_row(4, 2, at(60), 6, 2, 0),
+        ],
+        TABLES["hn_story_feed"],
+    )
+    titles = {1: "Show: a thing", 2: "　Show: a thing\t", 3: "Old name", 4: " "}
+    feed = feed.join(spark.createDataFrame(list(titles.items()), "seq long, new_title string"), "seq").drop(
+        "title").withColumnRenamed("new_title", "title").select(*TABLES["hn_story_feed"].fieldNames())
+    assert monitoring.story_title_changes(feed).count() == 0

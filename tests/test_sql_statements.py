@@ -71,6 +71,7 @@ STATEMENTS = {
     "poll_overlap": mon.POLL_OVERLAP_SQL,
     "story_score_velocity": mon.STORY_SCORE_VELOCITY_SQL,
     "actor_bot_share": mon.ACTOR_BOT_SHARE_SQL,
+    "language_activity": mon.LANGUAGE_ACTIVITY_SQL,
 }
 
 
