@@ -470,3 +470,7 @@ def story_title_changes(spark, root):
 
 def language_activity(spark, root):
     return monitoring.language_activity(_t(spark, root, "github_events_raw"), _t(spark, root, "github_repos_raw"))
+
+
+def run_failure_streaks(spark, root):
+    return monitoring.run_failure_streaks(_t(spark, root, "ingestion_log"))

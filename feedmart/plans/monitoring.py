@@ -4,7 +4,8 @@ They answer operational questions about the polling itself: how much of each
 poll was already known (to size the polling interval), how fast stories gain
 points and comments between ranking polls, which stories were retitled
 between polls, how late events are delivered, how much of the activity comes
-from bot accounts, and how activity spreads over repository languages.
+from bot accounts, how activity spreads over repository languages, and when
+loader runs failed several times in a row.
 
 Each report keys its heavy work by record id (event id or story id), which is
 never hot, and finishes with a partial + final aggregation over a small key
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.ordering import positions
 from feedmart.functions import is_blank_unicode, iso_text_to_utc, missing_text, safe_divide, seconds_between, strip_unicode
 
 # Suffix GitHub gives the logins of app (bot) accounts.
@@ -357,3 +359,60 @@ select coalesce(r.language, 'unknown') as language, count(*) as repositories,
 from github_repos_raw r left join per_repo p using (repo_id)
 group by coalesce(r.language, 'unknown')
 """
+
+
+# ---------------------------------------------------------------- failure streaks
+
+
+def run_failure_streaks(runs: DataFrame) -> DataFrame:
+    """Per pipeline, each unbroken series of failed loader runs.
+
+    Runs are ordered by start time, then id, within their pipeline; any run
+    whose status is not ``failed`` (including running and NULL) ends a
+    series. One row per series: its first and last start, how many runs it
+    holds, and the first run's error message.
+
+    A window per pipeline would put all runs of a pipeline into one task, and
+    there are only a few pipelines. Instead every run gets its position in
+    the whole ordered log and every failed run its position among failed
+    runs, both from range-partitioned sorts; the difference of the two is
+    the number of successful runs before it, which is constant exactly
+    within a series, so a plain aggregation groups each series.
+    """
+    order = [F.col("pipeline").asc_nulls_first(), F.col("started_at").asc_nulls_first(), F.col("id").asc()]
+    keyed = runs.select("id", "pipeline", "started_at", "status", "error_message")
+    everywhere = positions(keyed, order, "_all").select("id", "_all")
+    failed = keyed.where(F.col("status") == F.lit("failed"))
+    among_failed = positions(failed, order, "_failed")
+    series = among_failed.join(everywhere, "id").withColumn("_series", F.col("_all") - F.col("_failed"))
+    per_series = series.groupBy("pipeline", "_series").agg(
+        F.min(F.struct("started_at", "id", "error_message")).alias("_first"),
+        F.max(F.struct("started_at", "id")).alias("_last"),
+        F.count(F.lit(1)).alias("failed_runs"),
+    )
+    return per_series.select(
+        "pipeline",
+        F.col("_first.started_at").alias("first_started_at"),
+        F.col("_last.started_at").alias("last_started_at"),
+        "failed_runs",
+        F.col("_first.id").alias("first_run_id"),
+        F.col("_first.error_message").alias("first_error"),
+    )
+
+
+RUN_FAILURE_STREAKS_SQL = """
+with o as (
+  select *, row_number() over (order by pipeline nulls first, started_at nulls first, id) as p
+  from ingestion_log
+), f as (
+  select *, p - row_number() over (order by pipeline nulls first, started_at nulls first, id) as series
+  from o where status = 'failed'
+)
+select pipeline,
+       min(started_at) as first_started_at,
+       max(started_at) as last_started_at,
+       count(*) as failed_runs,
+       arg_min(id, (started_at, id)) as first_run_id,
+       arg_min(error_message, (started_at, id)) as first_error
+from f group by pipeline, series
+"""

@@ -205,3 +205,35 @@ def test_story_title_changes_ignores_padding_and_blanks(spark):
     feed = feed.join(spark.createDataFrame(list(titles.items()), "seq long, new_title string"), "seq").drop(
         "title").withColumnRenamed("new_title", "title").select(*TABLES["hn_story_feed"].fieldNames())
     assert monitoring.story_title_changes(feed).count() == 0
+
+
+def test_run_failure_streaks_on_hand_worked_log(spark):
+    def run(rid, pipeline, minute, status, error=None):
+        return (rid, pipeline, "src", 0, 0, 0, status, error, at(minute), at(minute + 1))
+
+    log = spark.createDataFrame(
+        [
+            run(1, "events", 0, "success"),
+            run(2, "events", 10, "failed", "timeout"),
+            run(3, "events", 20, "failed", "HTTP 502\nretry later"),
+            run(4, "events", 30, "failed", ""),
+            run(5, "events", 40, None),  # a run without a status ends the series
+            run(6, "events", 50, "failed", "boom"),
+            run(7, "stories", 5, "failed", "down"),  # another pipeline interleaved in time
+            run(8, "stories", 15, "running"),
+            run(9, "stories", 25, "failed", "down again"),
+            run(10, "stories", 35, "failed", None),
+            run(11, "events", 60, "success"),
+        ],
+        TABLES["ingestion_log"],
+    )
+    got = sorted(
+        (r.pipeline, r.first_run_id, r.failed_runs, r.first_started_at, r.last_started_at, r.first_error)
+        for r in monitoring.run_failure_streaks(log).collect()
+    )
+    assert got == [
+        ("events", 2, 3, at(10), at(30), "timeout"),
+        ("events", 6, 1, at(50), at(50), "boom"),
+        ("stories", 7, 1, at(5), at(5), "down"),
+        ("stories", 9, 2, at(25), at(35), "down again"),
+    ]

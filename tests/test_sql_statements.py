@@ -72,6 +72,7 @@ STATEMENTS = {
     "story_score_velocity": mon.STORY_SCORE_VELOCITY_SQL,
     "actor_bot_share": mon.ACTOR_BOT_SHARE_SQL,
     "language_activity": mon.LANGUAGE_ACTIVITY_SQL,
+    "run_failure_streaks": mon.RUN_FAILURE_STREAKS_SQL,
 }
 
 
