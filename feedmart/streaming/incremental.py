@@ -4,7 +4,10 @@ Landed event or story records are read as a file stream with an explicit
 schema. Each micro-batch is validated poll by poll and merged exactly as the
 batch merges do; there is no watermark, since late records must always be
 accepted. Progress lives in the stream's checkpoint, so a stopped stream
-resumes where it left off.
+resumes where it left off. A micro-batch is read by several actions (the
+count, the merge, the audit row), so it is persisted for the handler's
+duration instead of re-reading its files each time; a lost cached block is
+recomputed from the files.
 
 ``foreachBatch`` is at-least-once: a batch may run again after a failure.
 Every write of batch ``b`` is therefore idempotent:
@@ -22,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.operators.merge import append_run_log, insert_new_events, upsert_stories
@@ -45,11 +49,15 @@ def _event_batch(warehouse: Warehouse, name: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         clock = dt.datetime.now(dt.timezone.utc)
         segment = f"stream-{name}-{batch_id:012d}"
-        valid = validate_events(batch, batch=["poll_id"], order="seq", keep=["poll_id"])
-        fetched = batch.count()
-        _, totals = insert_new_events(warehouse, valid, clock, segment=segment)
-        append_run_log(warehouse, *EVENT_LOADER, fetched, totals.inserted, totals.skipped,
-                       started_at=clock, finished_at=dt.datetime.now(dt.timezone.utc), segment=segment)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid = validate_events(batch, batch=["poll_id"], order="seq", keep=["poll_id"])
+            fetched = batch.count()
+            _, totals = insert_new_events(warehouse, valid, clock, segment=segment)
+            append_run_log(warehouse, *EVENT_LOADER, fetched, totals.inserted, totals.skipped,
+                           started_at=clock, finished_at=dt.datetime.now(dt.timezone.utc), segment=segment)
+        finally:
+            batch.unpersist()
         log.info("event stream batch %d: %d inserted, %d skipped", batch_id, totals.inserted, totals.skipped)
 
     return handle
@@ -59,11 +67,15 @@ def _story_batch(warehouse: Warehouse, name: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         clock = dt.datetime.now(dt.timezone.utc)
         segment = f"stream-{name}-{batch_id:012d}"
-        valid = validate_stories(batch, batch=["poll_id"], order="seq", keep=["poll_id"])
-        fetched = batch.count()
-        _, totals = upsert_stories(warehouse, valid, clock, generation=batch_id + 1)
-        append_run_log(warehouse, *STORY_LOADER, fetched, totals.inserted, totals.skipped,
-                       started_at=clock, finished_at=dt.datetime.now(dt.timezone.utc), segment=segment)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid = validate_stories(batch, batch=["poll_id"], order="seq", keep=["poll_id"])
+            fetched = batch.count()
+            _, totals = upsert_stories(warehouse, valid, clock, generation=batch_id + 1)
+            append_run_log(warehouse, *STORY_LOADER, fetched, totals.inserted, totals.skipped,
+                           started_at=clock, finished_at=dt.datetime.now(dt.timezone.utc), segment=segment)
+        finally:
+            batch.unpersist()
         log.info("story stream batch %d: %d inserted, %d skipped", batch_id, totals.inserted, totals.skipped)
 
     return handle
