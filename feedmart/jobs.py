@@ -474,3 +474,7 @@ def language_activity(spark, root):
 
 def run_failure_streaks(spark, root):
     return monitoring.run_failure_streaks(_t(spark, root, "ingestion_log"))
+
+
+def story_rank_history(spark, root):
+    return monitoring.story_rank_history(_t(spark, root, "hn_rankings"))

@@ -2,7 +2,8 @@
 
 They answer operational questions about the polling itself: how much of each
 poll was already known (to size the polling interval), how fast stories gain
-points and comments between ranking polls, which stories were retitled
+points and comments between ranking polls, how long stories stay ranked,
+which stories were retitled
 between polls, how late events are delivered, how much of the activity comes
 from bot accounts, how activity spreads over repository languages, and when
 loader runs failed several times in a row.
@@ -416,3 +417,63 @@ select pipeline,
        arg_min(error_message, (started_at, id)) as first_error
 from f group by pipeline, series
 """
+
+
+# ---------------------------------------------------------------- rank history
+
+# Ranks shown on the first page of the ranking (1..FRONT_PAGE_RANKS).
+FRONT_PAGE_RANKS = 30
+
+
+def story_rank_history(rankings: DataFrame) -> DataFrame:
+    """Per story id: how often and how high the ranking polls listed it, and for how long.
+
+    Every ranking poll lists story ids in rank order (rank 1 first). One row
+    per listed id: the polls that listed it, those that listed it on the
+    front page, its best and average rank, and the first and last poll time
+    at which it was listed. A poll landed more than once counts once, at its
+    best rank for the id. Exploding a poll's list is map-side; both
+    aggregates are partial + final, so a story listed by every poll costs no
+    more than any other.
+    """
+    listed = rankings.select(
+        "poll_id", "fetched_at", F.posexplode("ids").alias("_pos", "id")
+    ).select("poll_id", "fetched_at", "id", (F.col("_pos") + 1).alias("rank"))
+    per_poll = listed.groupBy("id", "poll_id").agg(
+        F.min("rank").alias("rank"), F.min("fetched_at").alias("fetched_at")
+    )
+    per_id = per_poll.groupBy("id").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count(F.when(F.col("rank") <= FRONT_PAGE_RANKS, 1)).alias("front_page_polls"),
+        F.min("rank").alias("best_rank"),
+        F.avg("rank").alias("_avg_rank"),
+        F.min("fetched_at").alias("first_listed_at"),
+        F.max("fetched_at").alias("last_listed_at"),
+    )
+    return per_id.select(
+        F.col("id").alias("hn_id"),
+        "polls",
+        "front_page_polls",
+        F.col("best_rank").cast("int").alias("best_rank"),
+        F.round("_avg_rank", 2).alias("avg_rank"),
+        "first_listed_at",
+        "last_listed_at",
+        F.round(seconds_between(F.col("first_listed_at"), F.col("last_listed_at")) / F.lit(3600.0), 4).alias(
+            "hours_listed"
+        ),
+    )
+
+
+STORY_RANK_HISTORY_SQL = f"""
+with listed as (
+  select poll_id, fetched_at, unnest(ids) as id, generate_subscripts(ids, 1) as rank from hn_rankings
+), per_poll as (
+  select id, poll_id, min(rank) as rank, min(fetched_at) as fetched_at from listed group by id, poll_id
+)
+select id as hn_id, count(*) as polls,
+       count(*) filter (where rank <= {FRONT_PAGE_RANKS}) as front_page_polls,
+       cast(min(rank) as integer) as best_rank, round(avg(rank), 2) as avg_rank,
+       min(fetched_at) as first_listed_at, max(fetched_at) as last_listed_at,
+       round((epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6 / 3600.0, 4) as hours_listed
+from per_poll group by id
+"""

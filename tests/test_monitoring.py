@@ -237,3 +237,23 @@ def test_run_failure_streaks_on_hand_worked_log(spark):
         ("stories", 7, 1, at(5), at(5), "down"),
         ("stories", 9, 2, at(25), at(35), "down again"),
     ]
+
+
+def test_story_rank_history_on_hand_worked_rankings(spark):
+    rankings = spark.createDataFrame(
+        [
+            (1, at(0), [5, 6, 7]),
+            (1, at(0), [5, 6, 7]),  # poll landed twice
+            (2, at(90), [6, 5]),
+            (3, at(180), [9] + list(range(100, 130)) + [5]),  # 5 at rank 32: off the front page
+            (4, at(240), []),
+        ],
+        TABLES["hn_rankings"],
+    )
+    got = {r.hn_id: r.asDict() for r in monitoring.story_rank_history(rankings).collect()}
+    assert [got[5][k] for k in ("polls", "front_page_polls", "best_rank", "avg_rank", "hours_listed")] == [
+        3, 2, 1, round((1 + 2 + 32) / 3, 2), 3.0]
+    assert (got[5]["first_listed_at"], got[5]["last_listed_at"]) == (at(0), at(180))
+    assert [got[6][k] for k in ("polls", "best_rank", "hours_listed")] == [2, 1, 1.5]
+    assert [got[7][k] for k in ("polls", "best_rank", "hours_listed")] == [1, 3, 0.0]
+    assert len(got) == 3 + 1 + 30

@@ -16,7 +16,7 @@ from feedmart.plans import monitoring as mon
 from feedmart.plans import reports as r
 from feedmart.sources import repos
 
-TABLES = ["github_events_raw", "github_repos_raw", "hn_stories_raw", "ingestion_log", "gh_event_feed", "hn_story_feed"]
+TABLES = ["github_events_raw", "github_repos_raw", "hn_stories_raw", "ingestion_log", "gh_event_feed", "hn_story_feed", "hn_rankings"]
 
 STATEMENTS = {
     "stg_github_events": m.STG_GITHUB_EVENTS_SQL,
@@ -73,6 +73,7 @@ STATEMENTS = {
     "actor_bot_share": mon.ACTOR_BOT_SHARE_SQL,
     "language_activity": mon.LANGUAGE_ACTIVITY_SQL,
     "run_failure_streaks": mon.RUN_FAILURE_STREAKS_SQL,
+    "story_rank_history": mon.STORY_RANK_HISTORY_SQL,
 }
 
 
