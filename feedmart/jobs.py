@@ -478,3 +478,7 @@ def run_failure_streaks(spark, root):
 
 def story_rank_history(spark, root):
     return monitoring.story_rank_history(_t(spark, root, "hn_rankings"))
+
+
+def actor_retention(spark, root):
+    return monitoring.actor_retention(_t(spark, root, "github_events_raw"))

@@ -5,8 +5,9 @@ poll was already known (to size the polling interval), how fast stories gain
 points and comments between ranking polls, how long stories stay ranked,
 which stories were retitled
 between polls, how late events are delivered, how much of the activity comes
-from bot accounts, how activity spreads over repository languages, and when
-loader runs failed several times in a row.
+from bot accounts, how activity spreads over repository languages, how many
+actors come back on the days after their first event, and when loader runs
+failed several times in a row.
 
 Each report keys its heavy work by record id (event id or story id), which is
 never hot, and finishes with a partial + final aggregation over a small key
@@ -477,3 +478,60 @@ select id as hn_id, count(*) as polls,
        round((epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6 / 3600.0, 4) as hours_listed
 from per_poll group by id
 """
+
+
+# ---------------------------------------------------------------- actor retention
+
+
+def actor_retention(events: DataFrame) -> DataFrame:
+    """Per first-activity day (cohort) and day offset: how many of its actors were active again.
+
+    An actor's cohort is the UTC day of its first stored event; an actor is
+    active on a day when it has a stored event that day. Offset 0 is the
+    cohort day itself (every actor of the cohort). Events without an actor
+    login or a creation time are left out.
+
+    Activity is first reduced to distinct (actor, day) pairs, so a hot actor
+    contributes one row per active day; the cohort of each actor is a
+    per-actor minimum over those pairs, joined back on the actor.
+    """
+    active = (
+        events.where(F.col("actor_login").isNotNull() & F.col("created_at").isNotNull())
+        .select("actor_login", F.to_date("created_at").alias("day"))
+        .distinct()
+    )
+    cohorts = active.groupBy("actor_login").agg(F.min("day").alias("cohort_day"))
+    per_offset = (
+        active.join(cohorts, "actor_login")
+        .select("cohort_day", F.datediff("day", "cohort_day").alias("day_offset"))
+        .groupBy("cohort_day", "day_offset")
+        .agg(F.count(F.lit(1)).alias("active_actors"))
+    )
+    # Every actor is active on its cohort day, so offset 0 holds the cohort's size;
+    # the window runs over the small per-offset table, one cohort per group.
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("active_actors"))).over(Window.partitionBy("cohort_day"))
+    return per_offset.select(
+        "cohort_day",
+        "day_offset",
+        size.alias("cohort_actors"),
+        "active_actors",
+        _pct(F.col("active_actors"), size).alias("retained_pct"),
+    )
+
+
+ACTOR_RETENTION_SQL = """
+with active as (
+  select distinct actor_login, cast(created_at as date) as day
+  from github_events_raw where actor_login is not null and created_at is not null
+), cohorts as (
+  select actor_login, min(day) as cohort_day from active group by actor_login
+), sized as (
+  select cohort_day, count(*) as cohort_actors from cohorts group by cohort_day
+), per_offset as (
+  select c.cohort_day, datediff('day', c.cohort_day, a.day) as day_offset, count(*) as active_actors
+  from active a join cohorts c using (actor_login) group by 1, 2
+)
+select p.cohort_day, cast(p.day_offset as integer) as day_offset, s.cohort_actors, p.active_actors,
+       round(100.0 * p.active_actors / s.cohort_actors, 2) as retained_pct
+from per_offset p join sized s using (cohort_day)
+"""

@@ -257,3 +257,28 @@ def test_story_rank_history_on_hand_worked_rankings(spark):
     assert [got[6][k] for k in ("polls", "best_rank", "hours_listed")] == [2, 1, 1.5]
     assert [got[7][k] for k in ("polls", "best_rank", "hours_listed")] == [1, 3, 0.0]
     assert len(got) == 3 + 1 + 30
+
+
+def test_actor_retention_on_hand_worked_rows(spark):
+    def ev(eid, login, created):
+        return (eid, "PushEvent", 1, login, 2, "o/r", True, created, 2, T0)
+
+    d = [dt.datetime(2024, 5, day, 10) for day in range(1, 6)]
+    events = spark.createDataFrame(
+        [
+            ev("1", "ann", d[0]),
+            ev("2", "ann", d[0]),  # same day twice: one active day
+            ev("3", "ann", d[2]),
+            ev("4", "bob", d[0]),
+            ev("5", "cy", d[1]),
+            ev("6", "cy", d[2]),
+            ev("7", None, d[3]),  # no login: left out
+            ev("8", "bob", None),  # no time: left out
+        ],
+        TABLES["github_events_raw"],
+    )
+    got = sorted(
+        (r.cohort_day.day, r.day_offset, r.cohort_actors, r.active_actors, r.retained_pct)
+        for r in monitoring.actor_retention(events).collect()
+    )
+    assert got == [(1, 0, 2, 2, 100.0), (1, 2, 2, 1, 50.0), (2, 0, 1, 1, 100.0), (2, 1, 1, 1, 100.0)]

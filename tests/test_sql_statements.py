@@ -74,6 +74,7 @@ STATEMENTS = {
     "language_activity": mon.LANGUAGE_ACTIVITY_SQL,
     "run_failure_streaks": mon.RUN_FAILURE_STREAKS_SQL,
     "story_rank_history": mon.STORY_RANK_HISTORY_SQL,
+    "actor_retention": mon.ACTOR_RETENTION_SQL,
 }
 
 
