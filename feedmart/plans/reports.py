@@ -20,6 +20,16 @@ from feedmart.functions import FOUR_TIERS, domain_of, hour_start, regex_search,
 from feedmart.functions.ordering import positions, top_positions
 from feedmart.plans.models import DOMAIN_SQL, MART_HN_TOP_STORIES_SQL
 
+def _beside(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """``rows`` with the columns of the one-row frame ``figures`` added to every row.
+
+    The figures are one scalar subquery returning a struct, computed once
+    in its own pass and never joined.
+    """
+    row = figures.select(F.struct(*figures.columns).alias("_f")).scalar()
+    return rows.select("*", *[row.getField(c).alias(c) for c in figures.columns])
+
+
 # ---------------------------------------------------------------- filters
 
 
@@ -59,7 +69,7 @@ def search_events(events: DataFrame, q: str, limit: int = 100, regex: bool = Tru
         matched.select("event_id", "event_type", "actor_login", "repo_name", "created_at"), order, limit
     )
     total = matched.agg(F.count(F.lit(1)).alias("matches"))
-    return shown.crossJoin(total)
+    return shown.withColumn("matches", total.scalar())
 
 
 def search_events_sql(q: str, limit: int = 100) -> str:
@@ -390,7 +400,7 @@ def score_histogram(stories: DataFrame, bins: int = 30) -> DataFrame:
     bin_no = F.when(span == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col("s") - F.col("lo")) * F.lit(bins) / span) + 1, F.lit(bins))
     )
-    binned = scored.crossJoin(bounds).groupBy(bin_no.cast("int").alias("bin"), "lo", "hi").agg(
+    binned = _beside(scored, bounds).groupBy(bin_no.cast("int").alias("bin"), "lo", "hi").agg(
         F.count(F.lit(1)).alias("stories")
     )
     width = (F.col("hi") - F.col("lo")).cast("double") / F.lit(float(bins))
@@ -560,7 +570,7 @@ def warehouse_kpis(events: DataFrame, stories: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hn_stories"),
         F.coalesce(F.avg("score"), F.lit(0.0)).cast("double").alias("hn_avg_score"),
     )
-    return ev.crossJoin(st)
+    return _beside(ev, st)
 
 
 WAREHOUSE_KPIS_SQL = """
@@ -612,7 +622,7 @@ def overview_kpis(events: DataFrame, stories: DataFrame, runs: DataFrame) -> Dat
     ev = events.agg(F.count(F.lit(1)).alias("events"))
     st = stories.agg(F.count(F.lit(1)).alias("stories"), F.avg("score").alias("avg_score"))
     rn = runs.agg(F.count(F.lit(1)).alias("runs"))
-    return ev.crossJoin(st).crossJoin(rn).select("events", "stories", "runs", "avg_score")
+    return _beside(_beside(ev, st), rn).select("events", "stories", "runs", "avg_score")
 
 
 OVERVIEW_KPIS_SQL = """
@@ -633,7 +643,7 @@ def platform_comparison(events: DataFrame, stories: DataFrame) -> DataFrame:
         F.avg("score").alias("avg_score"),
         F.avg("comment_count").alias("avg_comments"),
     )
-    return ev.crossJoin(st)
+    return _beside(ev, st)
 
 
 PLATFORM_COMPARISON_SQL = """
