@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import decontaminate, quality
+from feedmart.llm import decontaminate, near_copies, quality
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -35,3 +35,9 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "leaked_items").cast("binary"), 256).alias("items_sha256"),
         (F.size("leaked_words") > 0).alias("contaminated"),
     )
+
+
+def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the smallest doc_id it is linked with by shared 3-word shingles, and whether it is that one."""
+    found = near_copies.near_copies(_read(spark, root, "documents"))
+    return found.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
