@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.tokens import LETTERS_DIGITS, map_text, runs, split_words
+from feedmart.llm.tokens import LETTERS_DIGITS, cut_words, map_text, runs, split_words
 from feedmart.session import shared_dir
 
 #: Most test windows given to the tasks at once; more are scanned for in further passes.
@@ -105,14 +105,8 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10, m
     """
 
     def cut(texts: pa.Array, leaked: pa.Array) -> list[pa.Array]:
-        out = texts.to_pylist()
-        for i, hits in enumerate(leaked.to_pylist()):
-            if hits:
-                words, data = split_words(texts.slice(i, 1), LETTERS_DIGITS), out[i].encode()
-                runs_of = np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1)
-                edges = [0, *(x for run in runs_of for x in (words.start[run[0]], words.end[run[-1]])), len(data)]
-                out[i] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-        return [pa.array(out, pa.string())]
+        runs_of = [np.split(x, np.flatnonzero(np.diff(x) > 1) + 1) if x else [] for x in leaked.to_pylist()]
+        return [cut_words(texts, [[(int(r[0]), int(r[-1]) + 1) for r in x] for x in runs_of], LETTERS_DIGITS)]
 
     found = find_leaks(documents, benchmark, window).where(F.size("leaked_words") <= most * F.col("n_words"))
     own = [c for c in documents.columns if c.lower() != "text"]

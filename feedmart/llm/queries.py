@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import decontaminate, near_copies, quality
+from feedmart.llm import decontaminate, near_copies, quality, repeats
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -41,3 +41,8 @@ def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the smallest doc_id it is linked with by shared 3-word shingles, and whether it is that one."""
     found = near_copies.near_copies(_read(spark, root, "documents"))
     return found.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with passages of 50 or more words that an earlier document has, where they are, and in which others."""
+    return repeats.repeated_passages(_read(spark, root, "documents"))

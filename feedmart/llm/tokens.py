@@ -167,3 +167,14 @@ def map_text(
             )
 
     return df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, text, *also])]).mapInArrow(run, schema)
+
+
+def cut_words(texts: pa.Array, spans: list[list[tuple[int, int]]], word_bytes: np.ndarray) -> pa.Array:
+    """The texts without the spans of words [first, last) named for each, and without what stands inside a span."""
+    out = texts.to_pylist()
+    for i, own in enumerate(spans):
+        if own:
+            words, data = split_words(texts.slice(i, 1), word_bytes), out[i].encode()
+            edges = [0, *(x for a, b in own for x in (words.start[a], words.end[b - 1])), len(data)]
+            out[i] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+    return pa.array(out, pa.string())
