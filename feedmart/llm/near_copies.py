@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import components
@@ -220,3 +220,18 @@ def near_copies(documents: DataFrame, words_each: int = 3, percent: int = 85) ->
     return joined.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def one_of_each(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near copies: of each linked group, the one of smallest doc_id stays.
+
+    Rows that repeat both doc_id and text stay once. Rows without doc_id stay.
+    """
+    found = near_copies(documents, words_each, percent)
+    rest = found.where("doc_id <> component_id").select("doc_id").distinct()
+    same = Window.partitionBy("doc_id", "_text").orderBy("_text")
+    return (
+        documents.join(rest, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+        .withColumn("_row", F.row_number().over(same)).where("_row = 1 OR doc_id IS NULL")
+        .select(*[F.col(f"`{c}`") for c in documents.columns])
+    )

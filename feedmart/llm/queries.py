@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import decontaminate, near_copies, quality, repeats
+from feedmart.llm import decontaminate, mix, near_copies, quality, repeats
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -46,3 +46,18 @@ def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents with passages of 50 or more words that an earlier document has, where they are, and in which others."""
     return repeats.repeated_passages(_read(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its words and how many of them the weighted mix of sources takes, counted in the mix's blocks."""
+    mixed, documents = mix.mix(_read(spark, root, "documents"))
+    taken = (
+        mixed.select("source_no", F.explode("parts").alias("part"))
+        .groupBy("source_no", F.col("part.start").alias("start"))
+        .agg(F.sum("part.n_words").alias("taken"))
+    )
+    empty = F.col("size") == 0  # an empty document starts where the next one does
+    return documents.join(taken, ["source_no", "start"], "left").select(
+        "doc_id", "size", "source_size", "target",
+        F.when(empty, 0).otherwise(F.coalesce("taken", F.lit(0))).cast("bigint").alias("taken"),
+    )
