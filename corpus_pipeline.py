@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import decontaminate, mix, near_copies, quality, repeats
+from feedmart.llm.tokens import packed, unpacked
 from feedmart.session import new_workspace
 
 
@@ -23,7 +24,7 @@ def _own_columns(done: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents that the quality classifier finds likelier good than bad."""
     model = quality.train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score_quality(docs, model).where("score >= 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return unpacked(quality.score_quality(packed(docs), model).where("score >= 0.5"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.tokens import LETTERS_DIGITS, cut_words, map_text, runs, split_words
+from feedmart.llm.tokens import LETTERS_DIGITS, cut_words, map_text, packed, runs, split_words, unpacked
 from feedmart.session import shared_dir
 
 #: Most test windows given to the tasks at once; more are scanned for in further passes.
@@ -108,8 +108,5 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10, m
         runs_of = [np.split(x, np.flatnonzero(np.diff(x) > 1) + 1) if x else [] for x in leaked.to_pylist()]
         return [cut_words(texts, [[(int(r[0]), int(r[-1]) + 1) for r in x] for x in runs_of], LETTERS_DIGITS)]
 
-    found = find_leaks(documents, benchmark, window).where(F.size("leaked_words") <= most * F.col("n_words"))
-    own = [c for c in documents.columns if c.lower() != "text"]
-    return map_text(found, "text string", cut, keep=[c for c in own if c in found.columns], also=["leaked_words"]).select(
-        *[F.col(f"`{c}`") for c in documents.columns if c in found.columns]
-    )
+    found = find_leaks(packed(documents), benchmark, window).where(F.size("leaked_words") <= most * F.col("n_words"))
+    return unpacked(map_text(found, "text string", cut, keep=["_row"], also=["leaked_words"]), documents.columns)

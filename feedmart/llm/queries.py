@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import decontaminate, mix, near_copies, quality, repeats
+from feedmart.llm import decontaminate, licenses, main_text, mix, near_copies, quality, repeats, urls
+
+#: Which URLs are decided by hand: verdict, host with its subdomains, start of the path.
+SITE_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -61,3 +69,19 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "source_size", "target",
         F.when(empty, 0).otherwise(F.coalesce("taken", F.lit(0))).cast("bigint").alias("taken"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = main_text.extract_main_text(_read(spark, root, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block every page's URL, by SITE_RULES or else by the words of host and path."""
+    return urls.judge_urls(_read(spark, root, "pages"), _read(spark, root, "documents"), SITE_RULES)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in documents: which, how complete, and where."""
+    return licenses.find_licenses(_read(spark, root, "documents"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedmart.llm.tokens import NOT_SPACE, cut_words, map_text, runs, split_words
+from feedmart.llm.tokens import NOT_SPACE, cut_words, map_text, packed, runs, split_words, unpacked
 from feedmart.session import shared_dir
 
 RUN, WINDOW = 30, 21
@@ -186,12 +186,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     passages, empty ones too, stay as they are.
     """
     passages = repeated_passages(documents).select(F.col("doc_id").alias("_id"), "passages")
-    joined = documents.join(passages, F.col("doc_id") == F.col("_id"), "left")
+    joined = packed(documents).join(passages, F.col("_row.doc_id") == F.col("_id"), "left")
 
     def cut(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
         return [cut_words(texts, [[(s["first"], s["last"]) for s in x or ()] for x in spans.to_pylist()], NOT_SPACE)]
 
-    own = [c for c in documents.columns if c.lower() != "text"]
-    done = map_text(joined, "text string", cut, keep=[*own, "passages"], also=["passages"])
-    left = F.col("passages").isNull() | (F.length(F.trim("text")) > 0)
-    return done.where(left).select(*[F.col(f"`{c}`") for c in documents.columns])
+    done = map_text(joined, "text string", cut, keep=["_row", "passages"], also=["passages"])
+    left = F.col("passages").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return unpacked(done.where(left), documents.columns)

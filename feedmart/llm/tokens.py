@@ -59,6 +59,14 @@ def _powers(n: int, inverse: bool) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each data[start:end], whatever stands around it."""
+    room = max(CHUNK_BYTES * 2, 1 << len(data).bit_length())
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * _powers(room, False)[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(room, True)[start])
+
+
 @dataclass
 class Words:
     """The words of several texts, in order.
@@ -106,11 +114,7 @@ def split_words(column: pa.Array, word_bytes: np.ndarray, lower: bool = True) ->
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | starts[1:]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    room = max(CHUNK_BYTES * 2, 1 << int(n).bit_length())
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _powers(room, False)[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _powers(room, True)[start])
-    return Words(data, offset, start, end, hashes, np.searchsorted(start, offset))
+    return Words(data, offset, start, end, span_hashes(data, start, end), np.searchsorted(start, offset))
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -178,3 +182,14 @@ def cut_words(texts: pa.Array, spans: list[list[tuple[int, int]]], word_bytes: n
             edges = [0, *(x for a, b in own for x in (words.start[a], words.end[b - 1])), len(data)]
             out[i] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
     return pa.array(out, pa.string())
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """``text``, and all other columns as ``_row``, where names of further columns can't clash with theirs."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c.lower() != "text"]
+    return documents.select("text", F.struct(F.lit(0).alias("_"), *others).alias("_row"))
+
+
+def unpacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns of rows made by ``packed``, with the text as it is now."""
+    return rows.select(*[F.col("text").alias(c) if c.lower() == "text" else F.col(f"_row.`{c}`") for c in columns])
