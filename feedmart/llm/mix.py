@@ -22,10 +22,16 @@ BLOCK_WORDS = 128
 SHARD_SLOTS = 32_768
 #: Documents ordered in one task; a source of more is dealt over several units.
 UNIT_DOCUMENTS = 20_000
+#: Tables of at most so many short rows may go to all tasks; larger ones are joined by a shuffle.
+SMALL_ROWS = 100_000
 #: A source gives each of its blocks at most this often.
 MOST_TIMES = 2
 
 
+def _shared_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+
+
 def sizes(documents: DataFrame) -> DataFrame:
     """Add ``size``, the number of words between ASCII white space (0 for a null text)."""
     return documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"))
@@ -58,32 +64,31 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float) ->
     )
 
 
-def placed(sized: DataFrame, sources: DataFrame, units: DataFrame | None = None) -> DataFrame:
+def placed(sized: DataFrame, sources: DataFrame, units: DataFrame) -> DataFrame:
     """Add the source's figures and ``start``, the number of words before the document in its source's stream.
 
     Documents are dealt to units by a hash, so that a large source is ordered
-    in many tasks; ``units`` has the words before each unit, by default
-    counted from ``sized``. Only rows of equal doc_id and size can change
-    places between runs.
+    in many tasks; ``units`` has the words before each unit. Only rows of
+    equal doc_id and size can change places between runs.
     """
-    mixed = F.xxhash64("doc_id", "size")
-    joined = sized.withColumnRenamed("source", "_source").join(sources, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
-    joined = joined.withColumn("_hash", mixed).withColumn(
-        "_unit", F.pmod("_hash", F.ceil(F.col("n_documents") / UNIT_DOCUMENTS))
-    )
-    if units is None:
-        units = unit_offsets(joined)
     upto = Window.partitionBy("source_no", "_unit").orderBy("_hash", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        joined.withColumn("_within", F.coalesce(F.sum("size").over(upto), F.lit(0)))
+        _in_units(sized, sources).withColumn("_within", F.coalesce(F.sum("size").over(upto), F.lit(0)))
         .join(units, ["source_no", "_unit"]).withColumn("start", F.col("_before") + F.col("_within"))
         .drop("_hash", "_unit", "_within", "_before", "n_documents")
     )
 
 
-def unit_offsets(joined: DataFrame) -> DataFrame:
+def _in_units(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    joined = sized.withColumnRenamed("source", "_source").join(sources, F.col("_source").eqNullSafe(F.col("source")))
+    unit = F.pmod("_hash", F.ceil(F.col("n_documents") / UNIT_DOCUMENTS))
+    return joined.drop("_source").withColumn("_hash", F.xxhash64("doc_id", "size")).withColumn("_unit", unit)
+
+
+def unit_offsets(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """The number of words before each unit of documents in its source's stream."""
     before = Window.partitionBy("source_no").orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
-    return joined.groupBy("source_no", "_unit").agg(F.sum("size").alias("_words")).select(
+    return _in_units(sized, sources).groupBy("source_no", "_unit").agg(F.sum("size").alias("_words")).select(
         "source_no", "_unit", F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_before")
     )
 
@@ -123,8 +128,9 @@ def slots(sources: DataFrame) -> DataFrame:
     counts = shards.withColumn("_count", drawn_below("high") - drawn_below("low")).withColumn(
         "_first", F.coalesce(F.sum("_count").over(earlier), F.lit(0))
     )
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows here, but many slots come of them
     each = (
-        counts.where("_count > 0").repartition("source_no", "shard")
+        counts.where("_count > 0").repartition(tasks, "source_no", "shard")
         .withColumn("_k", F.explode(F.sequence("_first", F.col("_first") + F.col("_count") - 1)))
         .withColumn("_time", F.floor(F.col("_k") / F.col("n_blocks"))).where(F.col("_time") < MOST_TIMES)
     )
@@ -177,17 +183,11 @@ def mix(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     shared_dir(documents.sparkSession)
     sized = sizes(documents.select("doc_id", "source", "text"))
     narrow = sized.drop("text").checkpoint()
-    sources = source_targets(narrow, weights, share).checkpoint()
-    stream = blocks(placed(sized, sources, _units(narrow, sources)))
-    mixed = stream.join(slots(sources), ["source_no", "block"]).select("shard", "position", "source_no", "source", "parts")
-    return mixed, placed(narrow, sources)
-
-
-def _units(narrow: DataFrame, sources: DataFrame) -> DataFrame:
-    joined = narrow.withColumnRenamed("source", "_source").join(sources, F.col("_source").eqNullSafe(F.col("source")))
-    return unit_offsets(
-        joined.withColumn("_unit", F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("n_documents") / UNIT_DOCUMENTS)))
-    )
+    sources = _shared_if_small(source_targets(narrow, weights, share).checkpoint())
+    units = _shared_if_small(unit_offsets(narrow, sources).checkpoint())
+    stream = blocks(placed(sized, sources, units))
+    mixed = stream.join(slots(sources).hint("merge"), ["source_no", "block"]).select("shard", "position", "source_no", "source", "parts")
+    return mixed, placed(narrow, sources, units)
 
 
 def mixed_blocks(documents: DataFrame) -> DataFrame:
