@@ -122,6 +122,8 @@ def _compare(suffixes: DataFrame) -> DataFrame:
             new = np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])]
             group, ends = np.cumsum(new) - 1, np.r_[np.flatnonzero(new)[1:], len(key)] - 1
             fresh = np.arange(old, len(key))
+            low, high = np.full(len(key), 2**62), np.full(len(key), -1)  # all matches of a suffix overlap: one span
+            other = np.zeros(len(key), dtype=np.int64)
             for lag in range(1, NEIGHBOURS + 1):
                 i = fresh[group[fresh] >= lag]
                 before = ends[group[i] - lag]
@@ -130,7 +132,11 @@ def _compare(suffixes: DataFrame) -> DataFrame:
                 left, right = np.cumprod(same, axis=2).sum(axis=2).T
                 good = left + RUN + right >= LEAST
                 j = i[good]
-                yield rows(doc[j], at[j] - left[good], at[j] + RUN + right[good], doc[before[good]], None, None, None, n=len(j))
+                other[j] = np.where(high[j] < 0, doc[before[good]], other[j])
+                low[j] = np.minimum(low[j], at[j] - left[good])
+                high[j] = np.maximum(high[j], at[j] + RUN + right[good])
+            j = np.flatnonzero(high >= 0)
+            yield rows(doc[j], low[j], high[j], other[j], None, None, None, n=len(j))
             yield edge(joined.take(pa.array(fresh[group[fresh] + passed < NEIGHBOURS])))
             last = ends[-NEIGHBOURS - 1 :]
             passed += len(ends) - len(last)
