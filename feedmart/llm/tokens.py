@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Bytes of text worked on at once; a longer text is taken whole.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -61,7 +61,7 @@ def _powers(n: int, inverse: bool) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each data[start:end], whatever stands around it."""
-    room = max(CHUNK_BYTES * 2, 1 << len(data).bit_length())
+    room = max(1 << 20, 1 << len(data).bit_length())  # few sizes, as they are kept
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[data] * _powers(room, False)[: len(data)], out=sums[1:])
     return mix((sums[end] - sums[start]) * _powers(room, True)[start])
