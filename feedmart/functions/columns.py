@@ -78,7 +78,7 @@ def regex_search(columns: Sequence[Column], q: str, regex: bool = True) -> Colum
 
 # The ISO-8601 shapes accepted for event times: a date, optionally 'T' or a
 # space and HH:MM:SS with an optional fraction, optionally 'Z' or +-HH:MM.
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$(?![\s\S])"
 
 
 def iso_text_to_utc(text: Column) -> Column:
@@ -92,8 +92,9 @@ def iso_text_to_utc(text: Column) -> Column:
 
 
 def epoch_to_utc(seconds: Column) -> Column:
-    """Epoch seconds to a zone-less UTC timestamp; NULL or 0 gives NULL."""
-    return F.timestamp_seconds(F.nullif(seconds, F.lit(0))).cast("timestamp_ntz")
+    """Epoch seconds to a zone-less UTC timestamp; NULL, 0 or a year outside 1 to 9999 gives NULL."""
+    valid = seconds.between(-62_135_596_800, 253_402_300_799) & (seconds != 0)
+    return F.when(valid, F.timestamp_seconds(seconds)).cast("timestamp_ntz")
 
 
 def day_start(ts: Column) -> Column:

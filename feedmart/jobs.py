@@ -23,7 +23,7 @@ from feedmart.plans import reports as r
 from feedmart.session import configure, new_workspace, shared_dir
 from feedmart.sources import landing, repos
 from feedmart.sources.sql import sql_query as run_sql
-from feedmart.sources.warehouse import Warehouse, read_input
+from feedmart.sources.warehouse import Warehouse, read_input, stream_input
 from feedmart.streaming import incremental
 
 EVENT_SEARCH = "bot"
@@ -244,14 +244,16 @@ def ingest_all_sources(spark, root):
 
 def incremental_event_ingest(spark, root):
     wh = _workspace(spark, root, "event-stream", ("github_events_raw", "ingestion_log"))
-    query = incremental.start_event_ingest(wh, root, f"{wh.root}/_streams/events", file_glob="gh_event_feed.parquet")
+    folder, files = stream_input(spark, root, "gh_event_feed")
+    query = incremental.start_event_ingest(wh, folder, f"{wh.root}/_streams/events", file_glob=files)
     query.awaitTermination()
     return wh.table("github_events_raw")
 
 
 def incremental_story_ingest(spark, root):
     wh = _workspace(spark, root, "story-stream", ("hn_stories_raw", "ingestion_log"))
-    query = incremental.start_story_ingest(wh, root, f"{wh.root}/_streams/stories", file_glob="hn_story_feed.parquet")
+    folder, files = stream_input(spark, root, "hn_story_feed")
+    query = incremental.start_story_ingest(wh, folder, f"{wh.root}/_streams/stories", file_glob=files)
     query.awaitTermination()
     return wh.table("hn_stories_raw")
 

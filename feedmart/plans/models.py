@@ -237,7 +237,7 @@ def mart_hn_top_stories(stg_stories: DataFrame, domain_stats: DataFrame) -> Data
             "domain_avg_score",
             "domain_max_score",
         )
-        .orderBy(F.col("score").desc_nulls_first())
+        .orderBy(F.col("score").desc_nulls_first(), "hn_id")
     )
 
 
@@ -319,7 +319,7 @@ def mart_hn_summary(stg_stories: DataFrame) -> DataFrame:
     )
     ranked = rank_desc_nulls_first(base, "score", "score_rank")
     ranked = rank_desc_nulls_first(ranked, "comment_count", "comment_rank")
-    return ranked.orderBy(F.col("score").desc_nulls_first())
+    return ranked.orderBy(F.col("score").desc_nulls_first(), "hn_id")
 
 
 MART_HN_SUMMARY_SQL = f"""

@@ -45,7 +45,7 @@ def home_page(events: DataFrame, stories: DataFrame, runs: DataFrame, recent: in
         ("overview", r.overview_kpis(events, stories, runs), None),
         ("latest_runs", r.recent_runs(runs, recent), None),
         ("runs_by_status", r.runs_by_status(runs), [F.col("pipeline"), F.col("status")]),
-        ("event_type_shares", r.event_type_counts(events, top=8), [F.col("events").desc(), F.col("event_type")]),
+        ("event_type_shares", r.event_type_counts(events), [F.col("events").desc(), F.col("event_type")]),
     ])
 
 
@@ -96,10 +96,9 @@ def combined_page(events: DataFrame, stories: DataFrame, runs: DataFrame) -> Dat
         ("stories_per_day", r.stories_per_day(stories), [F.col("posted_day")]),
         ("top_repos", r.repo_leaderboard(events, 15), [F.col("total_events").desc(), F.col("repo_name")]),
         ("top_stories", r.top_stories_ranked(stories, 15), None),
-        ("event_type_shares", r.event_type_counts(events, top=8), [F.col("events").desc(), F.col("event_type")]),
+        ("event_type_shares", r.event_type_counts(events), [F.col("events").desc(), F.col("event_type")]),
         ("top_domains", r.top_domains(stories), [F.col("stories").desc(), F.col("domain")]),
-        ("runs_by_status", r.runs_by_status(r.recent_runs(runs, 50).drop("position")),
-         [F.col("pipeline"), F.col("status")]),
+        ("runs_by_status", r.runs_by_status(runs), [F.col("pipeline"), F.col("status")]),
     ])
 
 
@@ -122,5 +121,6 @@ def hn_analytics_page(stories: DataFrame, q: str = "") -> DataFrame:
         ("score_tiers", r.score_tier_distribution(stories), [F.col("stories").desc(), F.col("tier")]),
         ("top_authors", r.top_authors(stories), [F.col("stories").desc(), F.col("author")]),
         ("story_figures", r.story_kpis(stories), None),
+        ("title_matches", titled.agg(F.count("*").alias("stories")), None),
         ("title_search", r.top_stories_ranked(titled, 100), None),
     ])

@@ -78,7 +78,7 @@ def select_top_stories(rankings: DataFrame, items: DataFrame, limit: int = 100)
     ranked = rankings.select(
         "poll_id", F.posexplode(F.slice("ids", 1, 2 * limit)).alias("_pos", "item_id")
     ).select("poll_id", (F.col("_pos") + 1).cast("int").alias("rank"), "item_id")
-    parsed = items.where(F.ltrim(F.col("body")).startswith("{")).select(
+    parsed = items.where(F.col("body").rlike(r"^[ \t\r\n]*\{")).select(
         "poll_id", "item_id", F.from_json("body", HN_ITEM).alias("it")
     )
     found = ranked.join(parsed, ["poll_id", "item_id"], "inner").where(

@@ -42,6 +42,9 @@ class _Fs:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path_cls(path)))
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs.getFileStatus(self._path_cls(path)).isDirectory())
+
     def children(self, path: str) -> list[str]:
         p = self._path_cls(path)
         if not self._fs.exists(p):
@@ -49,6 +52,12 @@ class _Fs:
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p) if s.isDirectory())
 
 
+def stream_input(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """The folder and file pattern to stream ``<root>/<name>.parquet`` from, be it a file or a folder of part files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return (path, "*.parquet") if _Fs(spark, path).is_folder(path) else (root, f"{name}.parquet")
+
+
 class Warehouse:
     """Parquet tables under ``root`` with append and snapshot-replace."""
 
