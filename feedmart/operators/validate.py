@@ -64,13 +64,13 @@ def _first_events(raw: DataFrame, batch: Sequence[str], order: str) -> DataFrame
     return firsts.withColumn("_bad", missing_text(F.col("type")))
 
 
-def clean_events(firsts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed event rows from valid first copies.
+def _typed_events(firsts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """First copies as rows of the event table.
 
     The payload is rendered once into its own column; its size is then
     derived from that text, so the JSON is parsed once per record.
     """
-    return firsts.where(~F.col("_bad")).withColumn("_compact", compact_json(F.col("payload"))).select(
+    return firsts.withColumn("_compact", compact_json(F.col("payload"))).select(
         *keep,
         F.col("id").alias("event_id"),
         F.col("type").alias("event_type"),
@@ -92,7 +92,12 @@ def validate_events(raw: DataFrame, batch: Sequence[str] = (), order: str = "seq
     names columns that split the input into separately validated batches,
     such as ``poll_id``; ``keep`` names input columns carried to the output.
     """
-    return clean_events(_first_events(raw, batch, order), keep)
+    return _typed_events(_first_events(raw, batch, order).where(~F.col("_bad")), keep)
+
+
+def judge_events(raw: DataFrame, batch: Sequence[str] = (), order: str | Sequence[str] = "seq", keep: Sequence[str] = ()) -> DataFrame:
+    """As ``validate_events``, with the first copies that are not ``valid`` kept and marked."""
+    return _typed_events(_first_events(raw, batch, order).withColumn("valid", ~F.col("_bad")), [*keep, "valid"])
 
 
 def _report(raw: DataFrame, firsts: DataFrame, id_missing: Column, source: str, batch: Sequence[str]) -> DataFrame:
@@ -149,9 +154,9 @@ def _first_stories(raw: DataFrame, batch: Sequence[str], order: str) -> DataFram
     return firsts.withColumn("_bad", is_blank_unicode(F.col("title")))
 
 
-def clean_stories(firsts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Story rows with defaults from valid first copies."""
-    return firsts.where(~F.col("_bad")).select(
+def _typed_stories(firsts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """First copies as rows of the story table, with defaults."""
+    return firsts.select(
         *keep,
         F.col("id").alias("hn_id"),
         strip_unicode(F.col("title")).alias("title"),
@@ -170,7 +175,12 @@ def validate_stories(raw: DataFrame, batch: Sequence[str] = (), order: str = "se
     ``raw`` has the story record columns (id, title, url, score, by,
     descendants, type, time). Job and poll records are not filtered here.
     """
-    return clean_stories(_first_stories(raw, batch, order), keep)
+    return _typed_stories(_first_stories(raw, batch, order).where(~F.col("_bad")), keep)
+
+
+def judge_stories(raw: DataFrame, batch: Sequence[str] = (), order: str = "seq", keep: Sequence[str] = ()) -> DataFrame:
+    """As ``validate_stories``, with the first copies that are not ``valid`` kept and marked."""
+    return _typed_stories(_first_stories(raw, batch, order).withColumn("valid", ~F.col("_bad")), [*keep, "valid"])
 
 
 def story_validation_report(raw: DataFrame, batch: Sequence[str] = (), order: str = "seq") -> DataFrame:

@@ -18,9 +18,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.merge import append_run_log, insert_new_events, run_rows, upsert_stories
-from feedmart.operators.validate import validate_events, validate_stories
+from feedmart.operators.merge import append_run_log, insert_new_events, next_run_id, run_rows, upsert_stories
+from feedmart.operators.validate import judge_events, validate_stories
 from feedmart.schemas import EVENT_LOADER, STORY_LOADER
+from feedmart.session import shared_dir
 from feedmart.sources.landing import read_event_pages, select_top_stories
 from feedmart.sources.warehouse import Warehouse
 
@@ -62,7 +63,11 @@ class JobResult:
 
 def _audit(warehouse: Warehouse, per_poll: DataFrame, labels: tuple[str, str], started: dt.datetime,
            finished: dt.datetime, status: str = "success", error: str | None = None) -> DataFrame:
-    """Append one audit row per poll, ids from the log's greatest id + 1 in poll order."""
+    """Append one audit row per poll, ids from the log's greatest id + 1 in poll order.
+
+    The rows are returned even if the log can't take them: an audit row that
+    can't be written never changes how its run ended.
+    """
     pipeline, source = labels
     rows = per_poll.select(
         F.col("poll_id").alias("_order"),
@@ -76,7 +81,10 @@ def _audit(warehouse: Warehouse, per_poll: DataFrame, labels: tuple[str, str], s
         F.lit(started.replace(tzinfo=None)).cast("timestamp_ntz").alias("started_at"),
         F.lit(finished.replace(tzinfo=None)).cast("timestamp_ntz").alias("finished_at"),
     )
-    warehouse.append("ingestion_log", run_rows(warehouse.table("ingestion_log"), rows))
+    try:
+        warehouse.append("ingestion_log", run_rows(next_run_id(warehouse.table("ingestion_log")), rows))
+    except Exception:
+        log.exception("could not audit the %s runs", pipeline)
     return per_poll.select(
         "poll_id",
         F.lit(pipeline).alias("pipeline"),
@@ -107,21 +115,13 @@ def _failed(warehouse: Warehouse, polls: DataFrame, labels: tuple[str, str], sta
     """Audit the run that failed (the first poll) with zero counts and the message."""
     message = f"{type(exc).__name__}: {exc}"
     try:
-        first = polls.agg(F.min("poll_id").alias("poll_id"))
-    except Exception:  # the poll list itself may be what failed
-        first = warehouse.spark.createDataFrame([(None,)], "poll_id bigint")
-    per_poll = first.select(
-        "poll_id",
-        F.lit(0).alias("records_fetched"),
-        F.lit(0).alias("records_inserted"),
-        F.lit(0).alias("records_skipped"),
+        first = polls.agg(F.min("poll_id")).first()[0]
+    except Exception:  # the input itself may be what failed
+        first = None
+    per_poll = warehouse.spark.createDataFrame(
+        [(first, 0, 0, 0)], "poll_id bigint, records_fetched int, records_inserted int, records_skipped int"
     )
-    try:
-        runs = _audit(warehouse, per_poll, labels, started, dt.datetime.now(dt.timezone.utc), "failed", message)
-    except Exception:  # the audit row must never hide the original error
-        log.exception("could not audit the failed %s run", labels[0])
-        runs = per_poll.select("poll_id", F.lit(labels[0]).alias("pipeline"), F.lit(labels[1]).alias("source"),
-                               "records_fetched", "records_inserted", "records_skipped", F.lit("failed").alias("status"))
+    runs = _audit(warehouse, per_poll, labels, started, dt.datetime.now(dt.timezone.utc), "failed", message)
     return LoaderResult(runs=runs, error=message)
 
 
@@ -138,10 +138,11 @@ def run_event_loader(warehouse: Warehouse, pages: DataFrame, clock: dt.datetime,
     t0 = time.monotonic()
     polls = pages.select("poll_id").distinct()
     try:
-        raw = read_event_pages(pages, max_pages)
-        valid = validate_events(raw, batch=["poll_id"], order=["page", "position"], keep=["poll_id"])
-        counts, totals = insert_new_events(warehouse, valid, clock)
-        fetched = raw.groupBy("poll_id").agg(F.count(F.lit(1)).alias("records_fetched"))
+        read = read_event_pages(pages, max_pages)  # one event per poll and id, so judging drops none
+        shared_dir(warehouse.spark)
+        judged = judge_events(read, batch=["poll_id"], order=["page", "position"], keep=["poll_id"]).checkpoint()
+        counts, totals = insert_new_events(warehouse, judged.where("valid").drop("valid"), clock)
+        fetched = judged.groupBy("poll_id").agg(F.count(F.lit(1)).alias("records_fetched"))
         per_poll = _runs_per_poll(polls, fetched, counts)
         elapsed = time.monotonic() - t0
         runs = _audit(warehouse, per_poll, EVENT_LOADER, clock, clock + dt.timedelta(seconds=elapsed))

@@ -148,6 +148,16 @@ INGESTION_LOG = _schema(
     ("finished_at", TimestampNTZType()),
 )
 
+# What streamed records said, kept beside the stored tables: one row per poll
+# and id of a micro-batch. A story stored before its first sighting is noted
+# with the poll BEFORE_POLLS.
+BEFORE_POLLS = -(2**63)
+GITHUB_EVENT_SIGHTINGS = _schema(("poll_id", LongType()), ("seq", LongType()), ("event_id", StringType()))
+HN_STORY_SIGHTINGS = StructType([
+    *_schema(("poll_id", LongType()), ("seq", LongType()), ("valid", BooleanType())).fields,
+    *[f for f in HN_STORIES_RAW.fields if f.name != "ingested_at"],
+])
+
 TABLES: dict[str, StructType] = {
     "gh_event_feed": GH_EVENT_FEED,
     "gh_event_pages": GH_EVENT_PAGES,
@@ -158,6 +168,8 @@ TABLES: dict[str, StructType] = {
     "github_repos_raw": GITHUB_REPOS_RAW,
     "hn_stories_raw": HN_STORIES_RAW,
     "ingestion_log": INGESTION_LOG,
+    "github_event_sightings": GITHUB_EVENT_SIGHTINGS,
+    "hn_story_sightings": HN_STORY_SIGHTINGS,
 }
 
 # Table rules of the stored tables: character limits and required columns.

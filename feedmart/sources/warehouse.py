@@ -11,9 +11,12 @@ of its newest committed generation. A table may also start from an existing
 Parquet table elsewhere (its *base*), read as part of generation 0 and never
 copied or changed. Appending writes a new segment into that
 generation; replacing writes a new generation, which readers see only once
-its write has committed. A segment may be given a fixed name, and writing it
-again overwrites it, so a retried micro-batch leaves exactly one copy. Old
-generations are kept; nothing is deleted.
+its write has committed. Merging writes only the changed rows, as a numbered
+*change* segment that readers lay over the rest by key, newest first; every
+COMPACT_AFTER changes, the table is written anew as one generation. A segment
+may be given a fixed name, and writing it again overwrites it, so a retried
+micro-batch leaves exactly one copy. Old generations are kept; nothing is
+deleted. A table has one merging writer at a time.
 """
 
 from __future__ import annotations
@@ -21,10 +24,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from feedmart.schemas import TABLES
 
+#: Change segments that a table gathers before it is written anew.
+COMPACT_AFTER = 32
+#: Tables whose rows may change, with their key.
+KEYS = {"hn_stories_raw": "hn_id"}
+
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the table's explicit schema."""
@@ -58,6 +67,20 @@ def stream_input(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     return (path, "*.parquet") if _Fs(spark, path).is_folder(path) else (root, f"{name}.parquet")
 
 
+_CHANGE = StructType().add("_change", LongType())
+
+
+def _change_number(path: str) -> int:
+    """The number of a change segment, 0 for other segments."""
+    folder = path.rsplit("/", 1)[-1]
+    return int(folder.split("-", 2)[1]) if folder.startswith("change-") else 0
+
+
+def _segment_name(path: str) -> str:
+    folder = path.rsplit("/", 1)[-1]
+    return folder.split("-", 2)[2] if folder.startswith("change-") else folder
+
+
 class Warehouse:
     """Parquet tables under ``root`` with append and snapshot-replace."""
 
@@ -85,16 +108,12 @@ class Warehouse:
         folder = f"{self._table_dir(name)}/g={generation:010d}"
         return [f"{folder}/{s}" for s in self._fs.children(folder) if self._committed(f"{folder}/{s}")]
 
-    def current_generation(self, name: str, below: int | None = None) -> int | None:
-        """Newest generation (under ``below`` if given) holding a committed segment."""
+    def current_generation(self, name: str) -> int | None:
+        """Newest generation holding a committed segment."""
         for gen in reversed(self._generations(name)):
-            if below is not None and gen >= below:
-                continue
             if self._segments(name, gen):
                 return gen
-        if name in self.bases and (below is None or below > 0):
-            return 0
-        return None
+        return 0 if name in self.bases else None
 
     def _paths(self, name: str, gen: int) -> list[str]:
         paths = self._segments(name, gen)
@@ -111,22 +130,26 @@ class Warehouse:
         name: str,
         schema: StructType | None = None,
         exclude_segment: str | None = None,
-        below: int | None = None,
     ) -> DataFrame:
         """The table's current rows.
 
-        ``exclude_segment`` leaves one segment out and ``below`` reads the
-        newest generation under that number, so that a retried write can
-        re-read exactly the state it started from.
+        ``exclude_segment`` leaves one segment out, so that a retried write
+        can re-read exactly the state it started from.
         """
         schema = schema or TABLES[name]
-        gen = self.current_generation(name, below)
+        gen = self.current_generation(name)
         paths = [] if gen is None else self._paths(name, gen)
         if exclude_segment is not None:
-            paths = [p for p in paths if not p.endswith("/" + exclude_segment)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            paths = [p for p in paths if _segment_name(p) != exclude_segment]
+        changes = [p for p in paths if _change_number(p)]
+        paths = [p for p in paths if p not in changes]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if not changes:
+            return rows
+        key = KEYS[name]
+        changed = self.spark.read.schema(StructType([*schema.fields, *_CHANGE.fields])).parquet(*changes)
+        newest = changed.groupBy(key).agg(F.max_by(F.struct(*schema.names), "_change").alias("_row")).select("_row.*")
+        return rows.join(newest.select(key), key, "left_anti").select(*schema.names).unionByName(newest)
 
     def is_empty(self, name: str) -> bool:
         return not self.exists(name) or self.table(name).isEmpty()
@@ -142,6 +165,26 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return seg
 
+    def merge(self, name: str, rows: DataFrame, segment: str | None = None) -> None:
+        """Put ``rows``, one per key, in the place of the rows with their keys, or add them.
+
+        Only these rows are written. ``rows`` may read the table. A named
+        segment that is already there is overwritten under its old number.
+        """
+        segment = segment or f"seg-{uuid.uuid4().hex}"
+        found = self._changes(name)
+        if segment not in found and len(found) >= COMPACT_AFTER:
+            self.replace(name, self.table(name))
+            found = {}
+        number = found.get(segment) or max(found.values(), default=0) + 1
+        path = f"{self._table_dir(name)}/g={self.current_generation(name) or 0:010d}/change-{number:010d}-{segment}"
+        rows.withColumn("_change", F.lit(number).cast("bigint")).write.mode("overwrite").parquet(path)
+
+    def _changes(self, name: str) -> dict[str, int]:
+        gen = self.current_generation(name)
+        paths = [] if gen is None else self._segments(name, gen)
+        return {_segment_name(p): _change_number(p) for p in paths if _change_number(p)}
+
     def replace(self, name: str, df: DataFrame, generation: int | None = None) -> int:
         """Write the table's full new contents as a new generation.
 

@@ -10,14 +10,10 @@ duration instead of re-reading its files each time; a lost cached block is
 recomputed from the files.
 
 ``foreachBatch`` is at-least-once: a batch may run again after a failure.
-Every write of batch ``b`` is therefore idempotent:
-
-* new events go to a segment named after ``b``, which a retry overwrites,
-  and the "already stored" probe leaves that segment out;
-* the story table's new snapshot is generation ``b + 1``, built from the
-  newest generation below it;
-* the batch's audit row is a segment named after ``b`` with an id computed
-  without that segment, so a retry rewrites the same row.
+Everything it writes (rows, sightings, the audit row) therefore goes to
+segments named after the stream's id, which its checkpoint holds, and the
+batch. A retry reads the tables without them and overwrites them; a stream
+with a new checkpoint has a new id and touches no other stream's segments.
 """
 
 from __future__ import annotations
@@ -28,8 +24,8 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.operators.merge import append_run_log, insert_new_events, upsert_stories
-from feedmart.operators.validate import validate_events, validate_stories
+from feedmart.operators.merge import append_run_log, insert_sighted_events, upsert_sighted_stories
+from feedmart.operators.validate import judge_events, judge_stories
 from feedmart.schemas import EVENT_LOADER, GH_EVENT_FEED, HN_STORY_FEED, STORY_LOADER
 from feedmart.sources.warehouse import Warehouse
 
@@ -45,40 +41,34 @@ def landed_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.
     return reader.parquet(folder)
 
 
-def _event_batch(warehouse: Warehouse, name: str):
+def _handler(warehouse: Warehouse, name: str, checkpoint: str | None, judge, merge, labels: tuple[str, str]):
+    """Merges one micro-batch and audits it."""
+    stream_id = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if checkpoint and not stream_id:
+            stream_id.append(warehouse.spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"])
+        segment = "-".join(["stream", name, *stream_id, f"{batch_id:012d}"])
         clock = dt.datetime.now(dt.timezone.utc)
-        segment = f"stream-{name}-{batch_id:012d}"
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid = validate_events(batch, batch=["poll_id"], order="seq", keep=["poll_id"])
             fetched = batch.count()
-            _, totals = insert_new_events(warehouse, valid, clock, segment=segment)
-            append_run_log(warehouse, *EVENT_LOADER, fetched, totals.inserted, totals.skipped,
+            totals = merge(warehouse, judge(batch, batch=["poll_id"], keep=["poll_id", "seq"]), clock, segment)
+            append_run_log(warehouse, *labels, fetched, totals.inserted, totals.skipped,
                            started_at=clock, finished_at=dt.datetime.now(dt.timezone.utc), segment=segment)
         finally:
             batch.unpersist()
-        log.info("event stream batch %d: %d inserted, %d skipped", batch_id, totals.inserted, totals.skipped)
+        log.info("%s stream batch %d: %d inserted, %d skipped", name, batch_id, totals.inserted, totals.skipped)
 
     return handle
 
 
-def _story_batch(warehouse: Warehouse, name: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        clock = dt.datetime.now(dt.timezone.utc)
-        segment = f"stream-{name}-{batch_id:012d}"
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            valid = validate_stories(batch, batch=["poll_id"], order="seq", keep=["poll_id"])
-            fetched = batch.count()
-            _, totals = upsert_stories(warehouse, valid, clock, generation=batch_id + 1)
-            append_run_log(warehouse, *STORY_LOADER, fetched, totals.inserted, totals.skipped,
-                           started_at=clock, finished_at=dt.datetime.now(dt.timezone.utc), segment=segment)
-        finally:
-            batch.unpersist()
-        log.info("story stream batch %d: %d inserted, %d skipped", batch_id, totals.inserted, totals.skipped)
+def _event_batch(warehouse: Warehouse, name: str, checkpoint: str | None = None):
+    return _handler(warehouse, name, checkpoint, judge_events, insert_sighted_events, EVENT_LOADER)
 
-    return handle
+
+def _story_batch(warehouse: Warehouse, name: str, checkpoint: str | None = None):
+    return _handler(warehouse, name, checkpoint, judge_stories, upsert_sighted_stories, STORY_LOADER)
 
 
 def start_event_ingest(warehouse: Warehouse, folder: str, checkpoint: str, file_glob: str = "*.parquet",
@@ -87,21 +77,17 @@ def start_event_ingest(warehouse: Warehouse, folder: str, checkpoint: str, file_
     warehouse.ensure("github_events_raw")
     warehouse.ensure("ingestion_log")
     stream = landed_stream(warehouse.spark, folder, GH_EVENT_FEED, file_glob, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_event_batch(warehouse, name)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_event_batch(warehouse, name, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def start_story_ingest(warehouse: Warehouse, folder: str, checkpoint: str, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None, available_now: bool = True, name: str = "stories"):
-    """Start streaming landed story records in ``folder`` into ``hn_stories_raw``.
-
-    The story table must not already have generations above 0 from another
-    writer: micro-batch ``b`` writes generation ``b + 1``.
-    """
+    """Start streaming landed story records in ``folder`` into ``hn_stories_raw``."""
     warehouse.ensure("hn_stories_raw")
     warehouse.ensure("ingestion_log")
     stream = landed_stream(warehouse.spark, folder, HN_STORY_FEED, file_glob, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_story_batch(warehouse, name)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_story_batch(warehouse, name, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
