@@ -209,3 +209,45 @@ def test_job_goes_on_after_one_loader_fails(spark, scratch, odd_root):
     assert statuses == {"failed", "success"}
     with pytest.raises(RuntimeError):
         job.raise_if_failed()
+
+
+def test_unreadable_input_gives_one_failed_run(spark, scratch, odd_root):
+    wh = Warehouse(spark, scratch)
+    missing = read_input(spark, odd_root, "gh_event_pages").where(F.raise_error(F.lit("no such capture")).isNotNull())
+    result = ingest.run_event_loader(wh, missing, CLOCK, raise_errors=False)
+    assert "no such capture" in result.error
+    (run,) = wh.table("ingestion_log").collect()
+    assert (run.id, run.status, run.records_fetched, run.records_inserted) == (1, "failed", 0, 0)
+    assert [r.status for r in result.runs.collect()] == ["failed"]
+
+
+def test_unwritable_log_leaves_the_run_as_it_ended(spark, scratch, odd_root, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    append = wh.append
+
+    def refuse_log(name, *args, **more):
+        if name == "ingestion_log":
+            raise OSError("log is read-only")
+        return append(name, *args, **more)
+
+    monkeypatch.setattr(wh, "append", refuse_log)
+    result = ingest.run_event_loader(wh, read_input(spark, odd_root, "gh_event_pages"), CLOCK)
+    assert result.error is None
+    runs = result.runs.collect()
+    assert {r.status for r in runs} == {"success"}
+    assert sum(r.records_inserted for r in runs) == wh.table("github_events_raw").count() > 0
+
+
+def test_merge_leaves_other_files_alone_and_compacts(spark, scratch, monkeypatch):
+    from feedmart.sources import warehouse
+    monkeypatch.setattr(warehouse, "COMPACT_AFTER", 2)
+    wh = Warehouse(spark, scratch)
+    row = lambda id, score: spark.createDataFrame([(id, f"t{id}", None, score, None, 0, "story", None, CLOCK)], TABLES["hn_stories_raw"])
+    wh.seed("hn_stories_raw", row(1, 1).unionByName(row(2, 2)))
+    before = set(wh.table("hn_stories_raw").inputFiles())
+    for id, score in ((2, 20), (3, 30), (2, 21)):
+        wh.merge("hn_stories_raw", row(id, score))
+        if score < 21:
+            assert before < set(wh.table("hn_stories_raw").inputFiles())
+    assert wh.current_generation("hn_stories_raw") == 1
+    assert {(r.hn_id, r.score) for r in wh.table("hn_stories_raw").collect()} == {(1, 1), (2, 21), (3, 30)}

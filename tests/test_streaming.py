@@ -91,3 +91,46 @@ def test_retried_batch_writes_once(spark, scratch, odd_root, kind):
     assert log.count() == log.select("id").distinct().count()
     newest = log.orderBy(F.col("id").desc()).first()
     assert newest.records_fetched == batch.count()
+
+
+def land(spark, folder: str, feed: str, *files: list[dict]) -> None:
+    """Write each list of made-up records as one landed file, in this order."""
+    from feedmart.schemas import TABLES
+    os.makedirs(folder, exist_ok=True)
+    for records in files:
+        rows = [tuple(r.get(f) for f in TABLES[feed].fieldNames()) for r in records]
+        part = spark.createDataFrame(rows, TABLES[feed]).toArrow()
+        path = f"{folder}/{len(os.listdir(folder)):04d}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + len(os.listdir(folder)),) * 2)
+
+
+def story(seq, poll_id, title, score, id=7):
+    return {"seq": seq, "poll_id": poll_id, "id": id, "title": title, "score": score}
+
+
+def test_late_and_split_polls_of_stories(spark, scratch):
+    """The latest poll's counters and the earliest poll's title stand, whatever lands first."""
+    wh = Warehouse(spark, f"{scratch}/wh")
+    land(spark, f"{scratch}/in", "hn_story_feed",
+         [story(20, 2, "B", 20)], [story(10, 1, "A", 10)],
+         [story(30, 3, " ", 30)], [story(31, 3, "C", 31)])  # poll 3's first copy has no title, so poll 3 keeps none
+    incremental.start_story_ingest(wh, f"{scratch}/in", f"{scratch}/c1", max_files_per_trigger=1).awaitTermination()
+    assert [(r.title, r.score) for r in wh.table("hn_stories_raw").collect()] == [("A", 20)]
+    # A second stream, with a checkpoint of its own, adds to the first one's rows.
+    land(spark, f"{scratch}/more", "hn_story_feed", [story(40, 4, "D", 40), story(41, 4, "New", 1, id=8)])
+    incremental.start_story_ingest(wh, f"{scratch}/more", f"{scratch}/c2").awaitTermination()
+    assert {(r.hn_id, r.title, r.score) for r in wh.table("hn_stories_raw").collect()} == {(7, "A", 40), (8, "New", 1)}
+    runs = wh.table("ingestion_log").collect()
+    assert sorted(r.id for r in runs) == [1, 2, 3, 4, 5]
+
+
+def test_split_poll_and_second_stream_of_events(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    event = lambda seq, id, type: {"seq": seq, "poll_id": 1, "id": id, "type": type}
+    land(spark, f"{scratch}/in", "gh_event_feed", [event(1, "e1", "T"), event(2, "e2", None)], [event(3, "e2", "T")])
+    incremental.start_event_ingest(wh, f"{scratch}/in", f"{scratch}/c1", max_files_per_trigger=1).awaitTermination()
+    assert {r.event_id for r in wh.table("github_events_raw").collect()} == {"e1"}
+    land(spark, f"{scratch}/more", "gh_event_feed", [event(4, "e3", "T")])
+    incremental.start_event_ingest(wh, f"{scratch}/more", f"{scratch}/c2").awaitTermination()
+    assert {r.event_id for r in wh.table("github_events_raw").collect()} == {"e1", "e3"}
