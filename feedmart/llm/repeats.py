@@ -72,7 +72,11 @@ def _repeated_keys(documents: DataFrame) -> np.ndarray:
 
 
 def _candidates(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """The suffixes whose key may occur in several documents, with the WINDOW words before and after the run."""
+    """The suffixes whose key may occur in several documents, with the WINDOW words before and after the run.
+
+    Suffixes of one text that agree in all of these words are one row, with all their places: a text that
+    repeats a line thousands of times gives few rows.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(repeated)
 
     def columns(texts: pa.Array) -> list[pa.Array]:
@@ -86,15 +90,20 @@ def _candidates(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
         inside = (places >= low) & (places < high)
         around = np.zeros(places.shape, dtype=np.uint32)  # 0: beyond the text
         around[inside] = (hashes[places[inside]] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        around = pa.array([row.tobytes() for row in around], pa.binary())
-        rows = pa.StructArray.from_arrays([pa.array(signed), pa.array(at - low[:, 0]), around], ["key", "at", "around"])
-        return [_lists(text, len(texts), rows)]
-
-    found = map_text(documents, "s array<struct<key bigint, at bigint, around binary>>", columns, keep=["doc_id"])
+        whole = np.hstack([text.astype(np.int64)[:, None].view(np.uint32), signed[:, None].view(np.uint32), around])
+        _, one, alike = np.unique(whole.view(f"V{4 * whole.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        alike = np.argsort(np.argsort(one))[alike]  # groups in the order of their first suffix
+        order, one = np.argsort(alike, kind="stable"), np.sort(one)
+        places = _lists(alike[order], len(one), pa.array((at - low[:, 0])[order]))
+        around = pa.array([row.tobytes() for row in around[one]], pa.binary())
+        rows = pa.StructArray.from_arrays([pa.array(signed[one]), places, around], ["key", "at", "around"])
+        return [_lists(text[one], len(texts), rows)]
+
+    found = map_text(documents, "s array<struct<key bigint, at array<bigint>, around binary>>", columns, keep=["doc_id"])
     return found.select("doc_id", F.explode("s").alias("s")).select("s.key", "doc_id", "s.at", "s.around")
 
 
-_MATCHES = "doc_id bigint, first bigint, last bigint, other bigint, key bigint, at bigint, around binary"
+_MATCHES = "doc_id bigint, first bigint, last bigint, other bigint, key bigint, at array<bigint>, around binary"
 
 
 def _compare(suffixes: DataFrame) -> DataFrame:
@@ -117,12 +126,12 @@ def _compare(suffixes: DataFrame) -> DataFrame:
                 continue
             old = 0 if rest is None else len(rest)
             joined = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks().to_batches()[0]
-            key, doc, at = (joined[c].to_numpy() for c in ("key", "doc_id", "at"))
+            key, doc = joined["key"].to_numpy(), joined["doc_id"].to_numpy()
             around = np.frombuffer(b"".join(joined["around"].to_pylist()), dtype=np.uint32).reshape(len(key), 2, WINDOW)
             new = np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])]
             group, ends = np.cumsum(new) - 1, np.r_[np.flatnonzero(new)[1:], len(key)] - 1
             fresh = np.arange(old, len(key))
-            low, high = np.full(len(key), 2**62), np.full(len(key), -1)  # all matches of a suffix overlap: one span
+            before_it, after_it = np.full(len(key), -1), np.zeros(len(key), dtype=np.int64)  # words that match, at most
             other = np.zeros(len(key), dtype=np.int64)
             for lag in range(1, NEIGHBOURS + 1):
                 i = fresh[group[fresh] >= lag]
@@ -132,11 +141,17 @@ def _compare(suffixes: DataFrame) -> DataFrame:
                 left, right = np.cumprod(same, axis=2).sum(axis=2).T
                 good = left + RUN + right >= LEAST
                 j = i[good]
-                other[j] = np.where(high[j] < 0, doc[before[good]], other[j])
-                low[j] = np.minimum(low[j], at[j] - left[good])
-                high[j] = np.maximum(high[j], at[j] + RUN + right[good])
-            j = np.flatnonzero(high >= 0)
-            yield rows(doc[j], low[j], high[j], other[j], None, None, None, n=len(j))
+                other[j] = np.where(before_it[j] < 0, doc[before[good]], other[j])
+                before_it[j] = np.maximum(before_it[j], left[good])
+                after_it[j] = np.maximum(after_it[j], right[good])
+            j = np.flatnonzero(before_it >= 0)
+            if len(j):
+                places = joined["at"].take(pa.array(j))
+                at, j = places.flatten().to_numpy(), np.repeat(j, places.value_lengths().to_numpy())
+                low, high = at - before_it[j], at + RUN + after_it[j]
+                start = np.flatnonzero(np.r_[True, (j[1:] != j[:-1]) | (low[1:] > high[:-1])])  # spans that touch are one
+                end = np.r_[start[1:], len(j)] - 1
+                yield rows(doc[j[start]], low[start], high[end], other[j[start]], None, None, None, n=len(start))
             yield edge(joined.take(pa.array(fresh[group[fresh] + passed < NEIGHBOURS])))
             last = ends[-NEIGHBOURS - 1 :]
             passed += len(ends) - len(last)
@@ -160,9 +175,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     known = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
     suffixes = _candidates(known, _repeated_keys(known))
     # split by range of key and document, so that a key of many documents fills several tasks
-    found = _compare(suffixes.repartitionByRange("key", "doc_id", "at").sortWithinPartitions("key", "doc_id", "at")).checkpoint()
+    found = _compare(suffixes.repartitionByRange("key", "doc_id", "around").sortWithinPartitions("key", "doc_id", "around")).checkpoint()
     edges = found.where("last IS NULL").select("key", "doc_id", "at", "around").distinct()
-    across = _compare(edges.repartition(1).sortWithinPartitions("key", "doc_id", "at"))
+    across = _compare(edges.repartition(1).sortWithinPartitions("key", "doc_id", "around"))
     spans = found.unionByName(across).where("last IS NOT NULL").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"), F.array_sort(F.collect_set("other")).alias("also_in")
     )
