@@ -121,11 +121,17 @@ def linked_in_groups(rows: DataFrame, key: str, value: str, links_of: LinksOf) -
     return dealt.mapInPandas(run, "a bigint, b bigint")
 
 
-def _forest(nodes: np.ndarray, near: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect what ``near`` (the later rows that a row is linked with) connects, at most one a node."""
+def _forest(nodes: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect what ``near`` connects, at most one a node.
+
+    ``near`` gets a row and later ones, and returns those of them that it is
+    linked with. Rows already connected with it are left out, as a link to them
+    would change nothing; so a group of close copies is soon done.
+    """
     group, out = np.arange(len(nodes)), []
     for i in range(len(nodes) - 1):
-        later = near(i)
+        others = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
+        later = near(i, others) if len(others) else others
         for g in np.unique(group[later]).tolist() if len(later) else ():
             if g != group[i]:
                 out.append((int(nodes[i]), int(nodes[later[group[later] == g][0]])))
@@ -141,12 +147,12 @@ def _alike(least: float) -> LinksOf:
         used = registers > 0
         chance = 2.0**-MANTISSA_BITS / 2  # of equal bits where the smallest hashes differ
 
-        def near(i: int) -> np.ndarray:
-            either = (used[i] | used[i + 1 :]).sum(axis=1)
-            same = ((registers[i] == registers[i + 1 :]) & used[i]).sum(axis=1)
+        def near(i: int, others: np.ndarray) -> np.ndarray:
+            either = (used[i] | used[others]).sum(axis=1)
+            same = ((registers[i] == registers[others]) & used[i]).sum(axis=1)
             estimate = (same / either - chance) / (1 - chance)
             spread = np.sqrt(least * (1 - least) / either)
-            return i + 1 + np.flatnonzero(estimate >= least - 5.5 * spread)
+            return others[estimate >= least - 5.5 * spread]
 
         return _forest(nodes, near)
 
@@ -164,14 +170,21 @@ def _similar(percent: int) -> LinksOf:
         order = np.argsort(code, kind="stable")
         owners, first = owner[order], np.searchsorted(code[order], np.arange(len(shingles) + 1))
         ends = np.r_[0, np.cumsum(sizes)]
+        marked = np.zeros(len(shingles), dtype=bool)
 
-        def near(i: int) -> np.ndarray:
+        def near(i: int, others: np.ndarray) -> np.ndarray:
             own = code[ends[i] : ends[i + 1]]
+            # sets of sizes too far apart can't be alike enough
+            others = others[100 * np.minimum(sizes[i], sizes[others]) >= percent * np.maximum(sizes[i], sizes[others])]
             a, n = first[own], first[own + 1] - first[own]
-            at = np.repeat(a - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-            both = np.bincount(owners[at], minlength=len(sets))
-            good = 100 * both >= percent * (sizes[i] + sizes - both)
-            return i + 1 + np.flatnonzero(good[i + 1 :])
+            if sizes[others].sum() < n.sum():  # look through the other sets, or through the owners of this one's shingles
+                marked[own] = True
+                both = np.array([np.count_nonzero(marked[code[ends[j] : ends[j + 1]]]) for j in others.tolist()], dtype=np.int64)
+                marked[own] = False
+            else:
+                at = np.repeat(a - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+                both = np.bincount(owners[at], minlength=len(sets))[others]
+            return others[100 * both >= percent * (sizes[i] + sizes[others] - both)]
 
         return _forest(nodes, near)
 
