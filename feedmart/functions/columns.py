@@ -167,12 +167,20 @@ _STRING_LITERAL = r'"[^"]*"'
 
 
 def compact_json(payload: Column) -> Column:
-    """The JSON text re-rendered compactly (no spaces), NULL when unparsable."""
-    return F.to_json(F.try_parse_json(payload))
+    """The JSON text re-rendered compactly (no spaces), NULL when it isn't one JSON value.
+
+    Numbers keep their digits and repeated keys stay. The value is read as the
+    only element of an array, so that text after it makes it invalid.
+    """
+    listed = F.concat(F.lit("["), payload, F.lit("]"))
+    compact = F.get_json_object(listed, "$")
+    return F.when(F.json_array_length(listed) == 1, F.substr(compact, F.lit(2), F.length(compact) - 2))
 
 
 # A compact rendering of numeric zero: 0, -0, 0.0, 0E+10 and the like.
 _ZERO = r"^-?0+(\.0+)?([eE][+-]?[0-9]+)?$"
+# A character beyond U+FFFF, which the rendering writes as two escapes.
+_ESCAPED_PAIR = r"(?i)(?<!\\)((?:\\\\)*)\\ud[89ab][0-9a-f]{2}\\ud[c-f][0-9a-f]{2}"
 
 
 def spaced_json_size(compact: Column) -> Column:
@@ -183,6 +191,7 @@ def spaced_json_size(compact: Column) -> Column:
     2, the size of an empty object. Takes the compact text, so callers
     render it once and reuse it.
     """
+    compact = F.regexp_replace(compact, _ESCAPED_PAIR, "$1_")
     empty = compact.isNull() | compact.isin("{}", "[]", '""', "false", "null") | compact.rlike(_ZERO)
     outside_strings = F.regexp_replace(F.regexp_replace(compact, _ESCAPE, ""), _STRING_LITERAL, "")
     separators = F.length(outside_strings) - F.length(F.translate(outside_strings, ":,", ""))
@@ -192,7 +201,6 @@ def spaced_json_size(compact: Column) -> Column:
 def json_render_size(payload: Column) -> Column:
     """Characters of a JSON value rendered with ', ' and ': ' separators.
 
-    The value is parsed into a VARIANT and re-rendered compactly; see
-    ``spaced_json_size``. NULL, empty or unparsable text gives 2.
+    The value is re-rendered compactly; see ``spaced_json_size``. NULL, empty or unparsable text gives 2.
     """
     return spaced_json_size(compact_json(payload))

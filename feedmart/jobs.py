@@ -148,7 +148,9 @@ def check_unique(spark, root):
 
 
 def run_data_checks(spark, root):
-    return q.run_data_checks(_checked_tables(spark, root))
+    """Build the marts once, check them and the stored tables, and log the run as failed if any check fails."""
+    wh = _workspace(spark, root, "data-checks", ("github_events_raw", "hn_stories_raw", "ingestion_log"))
+    return marts.checked_run(wh, _now())
 
 
 # ---------------------------------------------------------------- reading and validation
@@ -191,7 +193,11 @@ def validation_issues(spark, root):
 
 
 def conform_schema(spark, root):
-    return k.conform_schema(validate_events(spark, root), validate_stories(spark, root))
+    """Store the feeds' valid records that meet the table rules in new tables, quarantine the rest, list what is wrong."""
+    wh = _workspace(spark, root, "conform", ())
+    events, stories = validate_events(spark, root).checkpoint(), validate_stories(spark, root).checkpoint()
+    k.store_conforming(wh, events, stories, _now())
+    return k.conform_schema(events, stories)
 
 
 # ---------------------------------------------------------------- merges and loaders

@@ -87,9 +87,15 @@ def run_data_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return both.withColumn("passed", F.col("failures") == 0)
 
 
-def assert_checks_pass(results: DataFrame) -> None:
-    """Fail the run when any check failed; only the failing rows reach the driver."""
+def failed_checks(results: DataFrame) -> str | None:
+    """What failed, as one line; None when every check passed. Only failing checks reach the driver."""
     failing = results.where(~F.col("passed")).select("table_name", "column_name", "check_kind", "failures").collect()
-    if failing:
-        raise AssertionError("data checks failed: " + ", ".join(
-            f"{r.table_name}.{r.column_name} {r.check_kind} ({r.failures})" for r in failing))
+    named = [f"{r.table_name}.{r.column_name} {r.check_kind} ({r.failures})" for r in failing]
+    return "data checks failed: " + ", ".join(named) if named else None
+
+
+def assert_checks_pass(results: DataFrame) -> None:
+    """Raise an error when any check failed."""
+    failed = failed_checks(results)
+    if failed:
+        raise AssertionError(failed)

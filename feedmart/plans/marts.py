@@ -4,15 +4,20 @@
 staging and intermediate frames stay lazy and are never written.
 ``refresh_marts`` writes every mart as a new generation of its table, so a
 rerun replaces the marts and never appends. ``read_mart_or_raw`` serves a
-report from its mart when the mart exists and has rows, otherwise from the
-stored tables.
+report from its mart when the mart exists and has rows, otherwise computes
+the same rows from the stored tables.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedmart.operators import quality
+from feedmart.operators.merge import append_run_log
 from feedmart.plans import models as m
 from feedmart.plans import reports as r
 from feedmart.sources.warehouse import Warehouse
@@ -81,38 +86,49 @@ def refresh_marts(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.createDataFrame([(n, counts[n]) for n in MART_NAMES], "mart string, row_count bigint")
 
 
+def checked_run(warehouse: Warehouse, clock: dt.datetime) -> DataFrame:
+    """Refresh the marts and run the declared checks on them and the stored tables; one row per check.
+
+    The run log gets a row that counts the checks. Any failed check makes it a
+    failed run, with zero counts and what failed.
+    """
+    refresh_marts(warehouse)
+    stored = {n: warehouse.table(n) for n in ("github_events_raw", "hn_stories_raw", "ingestion_log")}
+    tables = stored | {n: warehouse.table(n, schema=df.schema) for n, df in build_marts(*stored.values()).items()}
+    results = quality.run_data_checks(tables).checkpoint()
+    failed, n = quality.failed_checks(results), 0
+    if failed is None:
+        n = results.count()
+    append_run_log(warehouse, "data_checks", "warehouse", n, n, 0, "failed" if failed else "success", failed,
+                   started_at=clock, finished_at=dt.datetime.now(dt.timezone.utc))
+    return results
+
+
+#: The marts that reports read, or do without.
+REPORT_MARTS = (
+    "mart_github_summary", "mart_hn_top_stories", "mart_run_health", "mart_combined_activity", "mart_repo_leaderboard"
+)
+
+
 def read_mart_or_raw(warehouse: Warehouse, name: str) -> tuple[str, DataFrame]:
-    """A report frame from its mart when the mart has rows, else from the stored tables.
+    """A mart's rows as written when it has some, else the same rows computed from the stored tables.
 
-    Pairs (mart -> report from the stored tables): mart_github_summary ->
-    recent_events, mart_hn_top_stories -> stories_by_score,
-    mart_run_health -> recent_runs, mart_combined_activity ->
-    daily_event_activity, mart_repo_leaderboard -> repo_leaderboard.
+    The repository leaderboard is cut to its report's top list either way.
     Returns ('mart' or 'raw', frame).
     """
-    fallbacks = {
-        "mart_github_summary": lambda: r.recent_events(warehouse.table("github_events_raw")),
-        "mart_hn_top_stories": lambda: r.stories_by_score(warehouse.table("hn_stories_raw")),
-        "mart_run_health": lambda: r.recent_runs(warehouse.table("ingestion_log")),
-        "mart_combined_activity": lambda: r.daily_event_activity(warehouse.table("github_events_raw")),
-        "mart_repo_leaderboard": lambda: r.repo_leaderboard(warehouse.table("github_events_raw")),
-    }
-    if name not in fallbacks:
-        raise KeyError(f"no stored-table fallback for {name}")
+    if name not in REPORT_MARTS:
+        raise KeyError(f"no report reads {name}")
+    origin, rows = "raw", build_marts(
+        warehouse.table("github_events_raw"), warehouse.table("hn_stories_raw"), warehouse.table("ingestion_log")
+    )[name]
     if warehouse.exists(name):
-        sample = build_marts(
-            warehouse.table("github_events_raw"), warehouse.table("hn_stories_raw"), warehouse.table("ingestion_log")
-        )[name]
-        mart = warehouse.table(name, schema=sample.schema)
-        if not mart.isEmpty():
-            if name == "mart_repo_leaderboard":
-                return "mart", r.repo_leaderboard_from_mart(mart)
-            return "mart", mart
-    return "raw", fallbacks[name]()
-
-
-def mart_or_raw_report(warehouse: Warehouse, names=("mart_github_summary", "mart_hn_top_stories", "mart_run_health",
-                                                     "mart_combined_activity", "mart_repo_leaderboard")) -> DataFrame:
+        written = warehouse.table(name, schema=rows.schema)
+        if not written.isEmpty():
+            origin, rows = "mart", written
+    return origin, r.repo_leaderboard_from_mart(rows) if name == "mart_repo_leaderboard" else rows
+
+
+def mart_or_raw_report(warehouse: Warehouse, names: Sequence[str] = REPORT_MARTS) -> DataFrame:
     """Every pair's frame as JSON records: name, origin, record."""
     out = None
     for name in names:

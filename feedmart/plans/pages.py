@@ -19,12 +19,11 @@ from feedmart.plans import reports as r
 
 
 def _section(name: str, df: DataFrame, order: Sequence[Column] | None) -> DataFrame:
-    if "position" in df.columns:
+    if order is None and "position" in df.columns:
         pos = F.col("position")
-        cols = [c for c in df.columns if c != "position"]
     else:
         pos = F.row_number().over(Window.orderBy(*(order or [F.lit(1)])))
-        cols = df.columns
+    cols = [c for c in df.columns if c != "position"]
     return df.select(
         F.lit(name).alias("section"), pos.cast("int").alias("position"), F.to_json(F.struct(*cols)).alias("record")
     )

@@ -81,7 +81,6 @@ PAGE_EVENT = _schema(
     ("created_at", StringType()),
     ("payload", StringType()),
 )
-PAGE_BODY = ArrayType(PAGE_EVENT)
 
 # One item object inside a landed item lookup.
 HN_ITEM = _schema(
@@ -97,6 +96,14 @@ HN_ITEM = _schema(
     ("dead", BooleanType()),
 )
 
+
+def as_text(schema: StructType) -> StructType:
+    """The schema with every plain field as text, to parse JSON that quotes some numbers; ``try_cast`` gives the types."""
+    return StructType([
+        StructField(f.name, as_text(f.dataType) if isinstance(f.dataType, StructType) else StringType(), True) for f in schema
+    ])
+
+
 # Stored tables kept by the loaders.
 GITHUB_EVENTS_RAW = _schema(
     ("event_id", StringType()),

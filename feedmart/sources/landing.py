@@ -8,23 +8,29 @@ Bodies are parsed with explicit schemas, never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmart.functions import epoch_to_utc, missing_text
 from feedmart.operators.validate import dedup_first
-from feedmart.schemas import HN_ITEM, PAGE_BODY
+from feedmart.schemas import HN_ITEM, PAGE_EVENT, as_text
 
 STORY_TYPES = ("story", "ask", "show")
 
 
+def _parsed(text: Column, schema: StructType) -> Column:
+    """A JSON object with the schema's fields; a value that can't be of its field's type is NULL, others stay."""
+    return F.from_json(text, as_text(schema)).try_cast(schema)
+
+
 def read_event_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
     """Raw event records of every landed poll of event pages.
 
     Each poll reads pages 1..``max_pages`` in order and stops before the
     first page that is missing, not a 200, has no body, or whose body is not
-    a non-empty JSON array; later pages are ignored even when good. Events
-    without an id are dropped, and of events sharing an id within a poll the
+    a non-empty JSON array; later pages are ignored even when good. Elements
+    that are not objects and events without an id are dropped, and of events sharing an id within a poll the
     one with the lowest (page, position) is kept.
 
     The stop rule needs only a per-page flag, so the flags are reduced to
@@ -50,7 +56,9 @@ def read_event_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
     events = read.select(
         "poll_id",
         "page",
-        F.posexplode(F.from_json("body", PAGE_BODY)).alias("position", "e"),
+        F.posexplode(F.from_json("body", "array<string>")).alias("position", "text"),
+    ).where(F.col("text").startswith("{")).select(
+        "poll_id", "page", "position", _parsed(F.col("text"), PAGE_EVENT).alias("e")
     ).select(
         "poll_id",
         "page",
@@ -79,7 +87,7 @@ def select_top_stories(rankings: DataFrame, items: DataFrame, limit: int = 100)
         "poll_id", F.posexplode(F.slice("ids", 1, 2 * limit)).alias("_pos", "item_id")
     ).select("poll_id", (F.col("_pos") + 1).cast("int").alias("rank"), "item_id")
     parsed = items.where(F.col("body").rlike(r"^[ \t\r\n]*\{")).select(
-        "poll_id", "item_id", F.from_json("body", HN_ITEM).alias("it")
+        "poll_id", "item_id", _parsed(F.col("body"), HN_ITEM).alias("it")
     )
     found = ranked.join(parsed, ["poll_id", "item_id"], "inner").where(
         F.col("it.type").isin(*STORY_TYPES) & ~missing_text(F.col("it.title"))

@@ -104,3 +104,9 @@ def test_seconds_between_is_signed_and_fractional(spark):
     df = spark.createDataFrame([("2024-05-01 00:00:01.5", "2024-05-01 00:00:00"), (None, "2024-05-01 00:00:00")], "a string, b string")
     df = df.select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
     assert [r.s for r in df.select(seconds_between(F.col("a"), F.col("b")).alias("s")).collect()] == [-1.5, None]
+
+
+def test_json_size_keeps_digits_and_rejects_trailing_text(spark):
+    texts = ['{"a":1.0}', '{"a":1,"a":22}', '{"a":' + "9" * 45 + "}", '{"a":1} x', '{"a":1},{"b":2}', '"abc"', "[ ]"]
+    got = [r.n for r in one_column(spark, texts).select(json_render_size(F.col("v")).alias("n")).collect()]
+    assert got == [10, 17, 52, 2, 2, 5, 2]

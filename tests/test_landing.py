@@ -94,3 +94,14 @@ def test_null_and_deleted_items_are_skipped(spark):
     ], HN_ITEMS)
     got = [(r.rank, r.id, r.title) for r in select_top_stories(rankings, items).collect()]
     assert got == [(4, 4, "  ")]
+
+
+def test_odd_elements_and_quoted_numbers(spark):
+    # A page and an item made up for the test.
+    body = '[5, null, "x", {"id": 7, "type": "T", "actor": {"id": "12", "login": "a"}, "repo": {"id": "none", "name": "r"}}]'
+    (event,) = read_event_pages(spark.createDataFrame([(1, 1, 200, None, body)], GH_EVENT_PAGES)).collect()
+    assert (event.position, event.id, event.actor.id, event.actor.login, event.repo.id, event.repo.name) == (3, "7", 12, "a", None, "r")
+    rankings = spark.createDataFrame([(1, None, [4])], HN_RANKINGS)
+    items = spark.createDataFrame([(1, 4, None, '\n{"id": "4", "type": "ask", "title": "t", "score": "31", "time": "x"}')], HN_ITEMS)
+    (story,) = select_top_stories(rankings, items).collect()
+    assert (story.id, story.score, story.time) == (4, 31, None)

@@ -141,6 +141,21 @@ def test_conform_schema_lists_violations_and_fills_defaults(spark):
     assert [f.name for f in k.conform_events(events, CLOCK).schema] == TABLES["github_events_raw"].names
 
 
+def test_rows_against_the_rules_are_quarantined(spark, scratch):
+    events = spark.createDataFrame([("e1", "T" * 65), ("e2", "T")], "event_id string, event_type string")
+    stories = spark.createDataFrame([(1, None), (2, "ok")], "hn_id long, title string")
+    for name in ("actor_login", "repo_name"):
+        events = events.withColumn(name, F.lit(None).cast("string"))
+    for name in ("author", "story_type"):
+        stories = stories.withColumn(name, F.lit(None).cast("string"))
+    wh = Warehouse(spark, scratch)
+    k.store_conforming(wh, events, stories, CLOCK)
+    assert [r.event_id for r in wh.table("github_events_raw").collect()] == ["e2"]
+    assert [r.hn_id for r in wh.table("hn_stories_raw").collect()] == [2]
+    assert [r.event_id for r in wh.table("github_events_raw_quarantine", schema=events.schema).collect()] == ["e1"]
+    assert [r.hn_id for r in wh.table("hn_stories_raw_quarantine", schema=stories.schema).collect()] == [1]
+
+
 # ---------------------------------------------------------------- loaders
 
 

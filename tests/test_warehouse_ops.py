@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -17,6 +18,8 @@ from feedmart.sources.repos import trending_repos
 from feedmart.sources.sql import sql_query
 from feedmart.sources.warehouse import Warehouse, read_input
 
+CLOCK = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+
 
 def test_checks_pass_on_clean_tables(spark, small_root):
     results = jobs.run_data_checks(spark, small_root)
@@ -72,6 +75,24 @@ def test_mart_or_raw_uses_each_path(spark, small_root, scratch):
     assert marts.read_mart_or_raw(wh, "mart_run_health")[0] == "raw"
 
 
+def test_marts_or_raw_rows_are_the_same(spark, small_root, scratch):
+    wh = Warehouse(spark, scratch, bases={n: f"{small_root}/{n}.parquet" for n in ("github_events_raw", "hn_stories_raw", "ingestion_log")})
+    before = {(x.name, x.record) for x in marts.mart_or_raw_report(wh).where("origin = 'raw'").collect()}
+    marts.refresh_marts(wh)
+    assert {(x.name, x.record) for x in marts.mart_or_raw_report(wh).where("origin = 'mart'").collect()} == before
+
+
+def test_a_failed_check_fails_the_run(spark, small_root, scratch):
+    wh = Warehouse(spark, scratch, bases={n: f"{small_root}/{n}.parquet" for n in ("github_events_raw", "hn_stories_raw")})
+    wh.ensure("ingestion_log")
+    assert marts.checked_run(wh, CLOCK).where("passed").count() == 24
+    assert [x.status for x in wh.table("ingestion_log").collect()] == ["success"]
+    wh.append("github_events_raw", wh.table("github_events_raw").limit(1))  # a repeated event, made for the test
+    assert marts.checked_run(wh, CLOCK).where("NOT passed").count() == 1
+    (run,) = wh.table("ingestion_log").where("status = 'failed'").collect()
+    assert "github_events_raw.event_id unique (1)" in run.error_message and run.records_fetched == 0
+
+
 def test_sql_query_binds_parameters_and_raises(spark, small_root):
     tables = {"github_events_raw": read_input(spark, small_root, "github_events_raw")}
     out = sql_query(spark, tables, "select count(*) as n from github_events_raw where event_type = :t", {"t": "PushEvent"})
@@ -131,8 +152,7 @@ def test_pages_have_every_section(spark, small_root, page):
     for x in rows:
         per_section.setdefault(x.section, []).append(x.position)
     for s, ps in per_section.items():
-        if s != "filter_choices":
-            assert sorted(ps) == list(range(1, len(ps) + 1)), s
+        assert sorted(ps) == list(range(1, len(ps) + 1)), s
 
 
 def test_home_page_figures_equal_reports(spark, small_root):
