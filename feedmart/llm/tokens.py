@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text worked on at once; a longer text is taken whole.
 CHUNK_BYTES = 1_000_000
+#: Rows that Spark hands to Python at once. Its own 10,000 are made for short rows; as many texts are 30 MB and more.
+BATCH_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -155,7 +157,9 @@ def map_text(
     ``columns_of`` gets the texts of some rows, then their values in each
     column of ``also``. ``keep`` names the input columns to return (all by
     default). An input column with the name of a new one is replaced by it.
+    Sets the session's Arrow batches to BATCH_ROWS rows.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     added = StructType.fromDDL(new)
     names = {f.name.lower() for f in added}
     keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in names]
@@ -169,6 +173,7 @@ def map_text(
             yield pa.RecordBatch.from_arrays(
                 [*old, *(a.cast(t) for a, t in zip(made, types, strict=True))], names=schema.names
             )
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
     return df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, text, *also])]).mapInArrow(run, schema)
 
