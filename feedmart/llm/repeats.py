@@ -1,11 +1,11 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
-
-A full suffix array holds every word position. Here only positions chosen by
-the words themselves stay: of every WINDOW neighbouring runs of RUN words, the
-one with the smallest hash. Equal passages of RUN + WINDOW - 1 words or more
-share such a position. The suffixes that begin there are sorted by the hash of
-their first RUN words, then by document; neighbours are compared and their
-match is extended left and right, word by word.
+"""Passages that repeat across documents, found with a suffix array of what may repeat.
+
+A full suffix array holds every word position. Here most are left out first:
+the key of LEAST words in a row is the smallest hash of the WINDOW runs of RUN
+words in them, so equal words have equal keys, and neighbours mostly share
+one. Only suffixes whose key several documents have can repeat. They are
+sorted by key, by the hash of their first LEAST words, and by document; so all
+that share these words stand together, after the smallest doc_id.
 """
 
 from __future__ import annotations
@@ -14,50 +14,62 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedmart.llm.tokens import NOT_SPACE, cut_words, map_text, packed, runs, split_words, unpacked
+from feedmart.llm.tokens import NOT_SPACE, chunks, cut_words, map_text, mix, packed, runs, split_words, unpacked
 from feedmart.session import shared_dir
 
 RUN, WINDOW = 30, 21
 #: The shortest passage reported, in words.
 LEAST = RUN + WINDOW - 1
-#: How many documents before its own each suffix is compared with.
-NEIGHBOURS = 3
+#: Sorted suffixes looked at together. Neighbours in a text that are among them become one span.
+COMPARED = 200_000
 #: 64-bit words of the filter that all tasks get: 16 MB, whatever the size of the corpus.
 FILTER_WORDS = 1 << 21
 
 
-def _suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chosen suffixes: text, word position, key; then the first word of each text and the hash of each word."""
+def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every LEAST words in a row: their text, their place in it, their key and the hash of them all."""
     words = split_words(texts, NOT_SPACE, lower=False)
-    none = np.zeros(0, dtype=np.int64)
-    keys = runs(words.hash, RUN)
+    low = keys = runs(words.hash, RUN)
     if len(keys) < WINDOW:
-        return none, none, keys[:0], words.first, words.hash
-    start = np.arange(len(keys) - WINDOW + 1)
-    whole = start + LEAST <= words.first[np.searchsorted(words.first, start, side="right")]
-    chosen = np.unique((start + sliding_window_view(keys, WINDOW).argmin(axis=1))[whole])
-    return np.searchsorted(words.first, chosen, side="right") - 1, chosen, keys[chosen], words.first, words.hash
+        none = np.zeros(0, dtype=np.int64)
+        return none, none, none, none
+    width = 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        low, width = np.minimum(low[:-step], low[step:]), width + step
+    start = np.arange(len(low))
+    text = np.searchsorted(words.first, start, side="right") - 1
+    whole = start + LEAST <= words.first[text + 1]
+    start, text = start[whole], text[whole]
+    every = mix(mix(keys[start]) + keys[start + WINDOW - 1])  # the first and the last RUN words overlap
+    return text, start - words.first[text], low[start].view(np.int64), every.view(np.int64)
 
 
 def _lists(text: np.ndarray, n: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32()), values)
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the one before."""
+    return np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)][: len(columns[0])]
+
+
 def _repeated_keys(documents: DataFrame) -> np.ndarray:
     """A bitmap with the places of all keys that several documents have (and, by chance, of some others)."""
 
     def keys(texts: pa.Array) -> list[pa.Array]:
-        text, _, key, _, _ = _suffixes(texts)
+        text, _, key, _ = _passages(texts)
+        new = _changes(text, key)  # neighbours mostly have the same key
+        text, key = text[new], key[new]
         order = np.lexsort((key, text))  # a key counts once a text
         text, key = text[order], key[order]
-        new = np.r_[True, (text[1:] != text[:-1]) | (key[1:] != key[:-1])][: len(key)]
-        return [_lists(text[new], len(texts), pa.array(key[new].view(np.int64)))]
+        new = _changes(text, key)
+        return [_lists(text[new], len(texts), pa.array(key[new]))]
 
     found = map_text(documents, "keys array<bigint>", keys, keep=[]).select(F.explode("keys").alias("key"))
     bits = (
@@ -72,94 +84,78 @@ def _repeated_keys(documents: DataFrame) -> np.ndarray:
 
 
 def _candidates(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """The suffixes whose key may occur in several documents, with the WINDOW words before and after the run.
-
-    Suffixes of one text that agree in all of these words are one row, with all their places: a text that
-    repeats a line thousands of times gives few rows.
-    """
+    """Every LEAST words in a row whose key may occur in several documents."""
     shared = documents.sparkSession.sparkContext.broadcast(repeated)
+    schema = to_arrow_schema(StructType.fromDDL(_CANDIDATES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            text, at, key, every = _passages(batch["text"])
+            some = (shared.value[key % FILTER_WORDS] >> ((key >> 40) % 64)) & 1 == 1
+            columns = (key[some] >> 32, every[some], batch["doc_id"].to_numpy()[text[some]], at[some])
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, schema.types)], schema=schema)
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
+
+    return documents.select("doc_id", "text").mapInArrow(run, _CANDIDATES)
+
+
+_CANDIDATES = "key int, passage bigint, doc_id bigint, at int"
+_MATCHES = "doc_id bigint, first bigint, last bigint, other bigint, passage bigint"
+
+
+def _compare(candidates: DataFrame) -> DataFrame:
+    """Spans that sorted candidates share with the smallest doc_id that has the same words.
 
-    def columns(texts: pa.Array) -> list[pa.Array]:
-        text, at, key, first, hashes = _suffixes(texts)
-        signed = key.view(np.int64)
-        some = (shared.value[signed % FILTER_WORDS] >> ((signed >> 40) % 64)) & 1 == 1
-        text, at, signed = text[some], at[some], signed[some]
-        low, high = first[text][:, None], first[text + 1][:, None]
-        steps = np.arange(WINDOW)
-        places = np.hstack([at[:, None] - 1 - steps, at[:, None] + RUN + steps])
-        inside = (places >= low) & (places < high)
-        around = np.zeros(places.shape, dtype=np.uint32)  # 0: beyond the text
-        around[inside] = (hashes[places[inside]] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        whole = np.hstack([text.astype(np.int64)[:, None].view(np.uint32), signed[:, None].view(np.uint32), around])
-        _, one, alike = np.unique(whole.view(f"V{4 * whole.shape[1]}").ravel(), return_index=True, return_inverse=True)
-        alike = np.argsort(np.argsort(one))[alike]  # groups in the order of their first suffix
-        order, one = np.argsort(alike, kind="stable"), np.sort(one)
-        places = _lists(alike[order], len(one), pa.array((at - low[:, 0])[order]))
-        around = pa.array([row.tobytes() for row in around[one]], pa.binary())
-        rows = pa.StructArray.from_arrays([pa.array(signed[one]), places, around], ["key", "at", "around"])
-        return [_lists(text[one], len(texts), rows)]
-
-    found = map_text(documents, "s array<struct<key bigint, at array<bigint>, around binary>>", columns, keep=["doc_id"])
-    return found.select("doc_id", F.explode("s").alias("s")).select("s.key", "doc_id", "s.at", "s.around")
-
-
-_MATCHES = "doc_id bigint, first bigint, last bigint, other bigint, key bigint, at array<bigint>, around binary"
-
-
-def _compare(suffixes: DataFrame) -> DataFrame:
-    """Matches of sorted suffixes with those before them in their partition.
-
-    The suffixes of each partition's first and last documents come back, too
-    (``last`` is null), for comparison across partitions.
+    A partition's first passage may begin in an earlier partition, and its
+    last one go on in the next. All rows of the first and one of the last come
+    back with ``passage`` and without ``other``, which is then the smallest
+    doc_id among them.
     """
     schema = to_arrow_schema(StructType.fromDDL(_MATCHES))
 
-    def rows(*columns: np.ndarray | pa.Array | None, n: int) -> pa.RecordBatch:
-        arrays = [pa.nulls(n, t) if c is None else pa.array(c).cast(t) for c, t in zip(columns, schema.types)]
+    def rows(doc: np.ndarray, first: np.ndarray, last: np.ndarray, other: np.ndarray | None, passage: np.ndarray | None) -> pa.RecordBatch:
+        arrays = [pa.nulls(len(doc), t) if c is None else pa.array(c).cast(t) for c, t in zip((doc, first, last, other, passage), schema.types)]
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edge = lambda t: rows(t["doc_id"], None, None, None, t["key"], t["at"], t["around"], n=len(t))
-        rest, passed = None, 0  # the last suffix of each of the last documents; how many documents came before them
-        for batch in batches:
-            if not len(batch):
-                continue
-            old = 0 if rest is None else len(rest)
-            joined = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks().to_batches()[0]
-            key, doc = joined["key"].to_numpy(), joined["doc_id"].to_numpy()
-            around = np.frombuffer(b"".join(joined["around"].to_pylist()), dtype=np.uint32).reshape(len(key), 2, WINDOW)
-            new = np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])]
-            group, ends = np.cumsum(new) - 1, np.r_[np.flatnonzero(new)[1:], len(key)] - 1
-            fresh = np.arange(old, len(key))
-            before_it, after_it = np.full(len(key), -1), np.zeros(len(key), dtype=np.int64)  # words that match, at most
-            other = np.zeros(len(key), dtype=np.int64)
-            for lag in range(1, NEIGHBOURS + 1):
-                i = fresh[group[fresh] >= lag]
-                before = ends[group[i] - lag]
-                i, before = i[key[i] == key[before]], before[key[i] == key[before]]
-                same = (around[i] == around[before]) & (around[i] > 0)
-                left, right = np.cumprod(same, axis=2).sum(axis=2).T
-                good = left + RUN + right >= LEAST
-                j = i[good]
-                other[j] = np.where(before_it[j] < 0, doc[before[good]], other[j])
-                before_it[j] = np.maximum(before_it[j], left[good])
-                after_it[j] = np.maximum(after_it[j], right[good])
-            j = np.flatnonzero(before_it >= 0)
-            if len(j):
-                places = joined["at"].take(pa.array(j))
-                at, j = places.flatten().to_numpy(), np.repeat(j, places.value_lengths().to_numpy())
-                low, high = at - before_it[j], at + RUN + after_it[j]
-                start = np.flatnonzero(np.r_[True, (j[1:] != j[:-1]) | (low[1:] > high[:-1])])  # spans that touch are one
-                end = np.r_[start[1:], len(j)] - 1
-                yield rows(doc[j[start]], low[start], high[end], other[j[start]], None, None, None, n=len(start))
-            yield edge(joined.take(pa.array(fresh[group[fresh] + passed < NEIGHBOURS])))
-            last = ends[-NEIGHBOURS - 1 :]
-            passed += len(ends) - len(last)
-            rest = joined.take(pa.array(last))
-        if rest is not None:
-            yield edge(rest)
-
-    return suffixes.mapInArrow(run, _MATCHES)
+        begun = lead = None  # the partition's first passage; the first row of the passage at hand
+        for table in _gathered(batches):
+            passage, doc, at = (table[c].to_numpy().astype(np.int64) for c in ("passage", "doc_id", "at"))
+            if lead is None:
+                begun = passage[0]
+            else:
+                passage, doc, at = (np.r_[old, new] for old, new in zip(lead, (passage, doc, at)))
+            head = np.maximum.accumulate(np.where(_changes(passage), np.arange(len(passage)), 0))
+            lead = passage[head[-1]], doc[head[-1]], at[head[-1]]
+            edge = passage == begun
+            if edge.any():
+                yield rows(doc[edge], at[edge], at[edge] + LEAST, None, passage[edge])
+            found = ~edge & (doc != doc[head])
+            doc, at, other = doc[found], at[found], doc[head][found]
+            order = np.lexsort((at, other, doc))
+            doc, at, other = doc[order], at[order], other[order]
+            start = np.flatnonzero(_changes(doc, other) | np.r_[True, at[1:] > at[:-1] + LEAST][: len(at)])  # spans that touch are one
+            if len(start):
+                yield rows(doc[start], at[start], at[np.r_[start[1:], len(at)] - 1] + LEAST, other[start], None)
+        if lead is not None:
+            passage, doc, at = (np.array([x]) for x in lead)
+            yield rows(doc, at, at + LEAST, None, passage)
+
+    return candidates.mapInArrow(run, _MATCHES)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of about COMPARED rows, none of them empty."""
+    held: list[pa.RecordBatch] = []
+    n = 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= COMPARED:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -167,18 +163,21 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     ``passages`` are the spans of words [first, last), split at ASCII white
     space, that are part of a run of LEAST or more words shared with an
-    earlier document; ``also_in`` names such documents. Repetition within one
+    earlier document; ``also_in`` names, for each LEAST words
+    of them, the smallest doc_id that has these. Repetition within one
     document does not count. Rows of one doc_id count as one document; rows
     without doc_id are not looked at.
     """
     shared_dir(documents.sparkSession)
     known = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    suffixes = _candidates(known, _repeated_keys(known))
-    # split by range of key and document, so that a key of many documents fills several tasks
-    found = _compare(suffixes.repartitionByRange("key", "doc_id", "around").sortWithinPartitions("key", "doc_id", "around")).checkpoint()
-    edges = found.where("last IS NULL").select("key", "doc_id", "at", "around").distinct()
-    across = _compare(edges.repartition(1).sortWithinPartitions("key", "doc_id", "around"))
-    spans = found.unionByName(across).where("last IS NOT NULL").groupBy("doc_id").agg(
+    # split by range of passage and document, so that a passage of many documents fills several tasks
+    order = ["key", "passage", "doc_id"]
+    candidates = _candidates(known, _repeated_keys(known)).repartitionByRange(*order).sortWithinPartitions(*order)
+    found = _compare(candidates).checkpoint()
+    # two passages a partition at most
+    smallest = found.where("other IS NULL").groupBy("passage").agg(F.min("doc_id").alias("smallest"))
+    matches = found.join(F.broadcast(smallest), "passage", "left").withColumn("other", F.coalesce("other", "smallest"))
+    spans = matches.where("doc_id > other").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"), F.array_sort(F.collect_set("other")).alias("also_in")
     )
     return spans.select("doc_id", _merged("spans").alias("passages"), "also_in")

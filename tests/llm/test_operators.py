@@ -141,6 +141,16 @@ def test_repeated_passages_equal_a_plain_search(spark):
     assert left[1].text.split() == [*prose(13, 5), *other] and left[7].text.split() == prose(16, 9)
 
 
+def test_repeated_passages_behind_many_shorter_lines(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMPARED", 7)  # so that a passage's rows are looked at in several steps
+    shared = prose(60, 60)
+    lines = [" ".join([*prose(200 + i, 9), *shared[5:54], *prose(300 + i, 9)]) for i in range(12)]  # 49 words each
+    twice = [*shared, *prose(61, 20), *shared[6:53], *prose(62, 20)]
+    texts = [" ".join(twice), *lines, *[" ".join([*prose(400 + i, 4), *shared]) for i in range(30)]]
+    found = repeats.repeated_passages(frame(spark, texts).repartition(5)).collect()
+    assert {r.doc_id: ([tuple(p) for p in r.passages], r.also_in) for r in found} == {i: ([(4, 64)], [0]) for i in range(13, 43)}
+
+
 # ---------------------------------------------------------------- mixing
 
 
