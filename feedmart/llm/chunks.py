@@ -27,11 +27,16 @@ DIGEST_DIGITS, LENGTH_DIGITS = 10, 3
 _GEAR = (mix(np.arange(1001, 1257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _gear_hashes(data: np.ndarray) -> np.ndarray:
-    """At each byte, the sum of the last 32 bytes' gear values, each shifted by its distance."""
+def _gear_hashes(data: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """At each byte, the sum of its text's last 32 bytes' gear values, each shifted by its distance."""
     out = _GEAR[data]
     for width in (1, 2, 4, 8, 16):
         out[width:] += out[:-width] << np.uint32(width)
+    own = (offset[:-1] > 0) & (offset[:-1] < offset[1:])
+    start, end, steps = offset[:-1][own][:, None], offset[1:][own][:, None], np.arange(31)
+    before = out[start - 1] << (steps + 1).astype(np.uint32)  # what the texts before add to a text's first bytes
+    inside = start + steps < end
+    out[(start + steps)[inside]] -= before[inside]
     return out
 
 
@@ -57,7 +62,7 @@ def fingerprint(texts: pa.Array) -> list[str]:
     data, offset = buffers(texts)
     if not len(data):
         return [""] * len(texts)
-    hashes = _gear_hashes(data) >> np.uint32(32 - STRICT_BITS)
+    hashes = _gear_hashes(data, offset) >> np.uint32(32 - STRICT_BITS)
     strict = (np.flatnonzero(hashes == 0) + 1).tolist()
     easy = (np.flatnonzero(hashes >> np.uint32(STRICT_BITS - EASY_BITS) == 0) + 1).tolist()
     starts, ends, first = [], [], [0]

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,6 +210,13 @@ def test_fingerprints_survive_edits(spark):
     assert got[1].near > 0.9
 
 
+def test_equal_texts_have_equal_fingerprints_behind_any_other():
+    texts = [" ".join(prose(500 + i, 1 + i % 40)) for i in range(300)]
+    alone = [chunks.fingerprint(pa.array([t]))[0] for t in texts]
+    assert chunks.fingerprint(pa.array(texts)) == alone
+    assert chunks.fingerprint(pa.array(["", None, "x", *texts[::-1]]))[3:] == alone[::-1]
+
+
 # ---------------------------------------------------------------- chats
 
 
