@@ -9,9 +9,7 @@ to allow; so it also learns the words that come with them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from functools import lru_cache
 from math import log
 
 import pyarrow as pa
@@ -19,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.tokens import map_text
+from feedmart.session import shared_dir
 
 #: Words that mark hosts for gambling, pharmacy spam, adult content, tracking and malware.
 BLOCKED_WORDS = (
@@ -26,8 +25,7 @@ BLOCKED_WORDS = (
     " sex slots spam torrent tracker tracking viagra warez xxx"
 ).split()
 
-#: The vocabulary: the most frequent words, of which the counts cover all texts.
-MOST_WORDS = 50_000
+#: The longest word that texts teach, in letters.
 LONGEST_WORD = 24
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,65 +37,82 @@ def host_and_path(url: str = "url") -> tuple[Column, Column]:
     return F.translate(part("://([^/?#]*)"), UPPER, LOWER), part("://[^/?#]*([^?#]*)")
 
 
-def word_counts(texts: DataFrame, most: int = MOST_WORDS) -> dict[str, int]:
-    """The ``most`` frequent ASCII words of all texts, lower-cased, with their counts."""
-    words = texts.select(F.explode(F.split(F.translate("text", UPPER, LOWER), "[^a-z]+")).alias("word"))
-    counted = words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
-    return {r["word"]: r["count"] for r in counted.orderBy(F.desc("count"), "word").limit(most).collect()}
-
-
-class Segmenter:
-    """Splits names into the likeliest words of a unigram model."""
-
-    def __init__(self, counts: dict[str, int], known: Sequence[str] = BLOCKED_WORDS):
-        total = sum(counts.values()) + 1
-        usual = total // 10_000 + 1  # for the words named by hand, that texts may lack
-        counts = counts | {w: max(counts.get(w, 0), usual) for w in known}
-        self.total = log(total)
-        self.scores = {w: log(n) - self.total for w, n in counts.items()}
-
-    def __getstate__(self) -> dict:
-        return {"total": self.total, "scores": self.scores}
-
-    def split(self, name: str) -> list[str]:
-        """The words of a run of letters; an unknown word gets less likely with each letter."""
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            best.append(max(
-                (best[a][0] + self.scores.get(name[a:end], -self.total - 2.3 * (end - a)), a)
-                for a in range(max(0, end - LONGEST_WORD), end)
-            ))
-        out, end = [], len(name)
-        while end:
-            out.append(name[best[end][1] : end])
-            end = best[end][1]
-        return out[::-1]
-
-
-def _words_column(pages: DataFrame, segmenter: Segmenter, keep: list[str]) -> DataFrame:
-    """Add ``words``, those of host and path (split at all but letters), and ``marked``: a blocked word in the host."""
-    shared, blocked = pages.sparkSession.sparkContext.broadcast(segmenter), frozenset(BLOCKED_WORDS)
-
-    def columns(hosts: pa.Array, paths: pa.Array) -> list[pa.Array]:
-        split = lru_cache(100_000)(shared.value.split)
-        of = lambda text: [w for name in re.findall("[a-z]+", text.lower()) for w in split(name)]
-        own = [of(h) for h in hosts.to_pylist()]
-        every = [h + of(p) for h, p in zip(own, paths.to_pylist())]
-        return [pa.array(every, pa.list_(pa.string())), pa.array([not blocked.isdisjoint(h) for h in own], pa.bool_())]
-
-    return map_text(pages, "words array<string>, marked boolean", columns, keep=keep, text="host", also=["path"])
-
-
-def word_scores(words: DataFrame, most: int = MOST_WORDS) -> tuple[dict[str, float], float]:
-    """Per word, the log of how much likelier it is in a URL to block; and the score that all URLs start with."""
-    n, marked = words.agg(F.count("*"), F.count_if("marked")).first()
-    counted = words.select("marked", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count_if("marked").alias("bad"), F.count_if(~F.col("marked")).alias("good")
+def _letter_runs(text: str) -> Column:
+    return F.filter(F.split(F.translate(text, UPPER, LOWER), "[^a-z]+"), lambda w: w != "")
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """All ASCII words of the texts, lower-cased, with their counts."""
+    words = texts.select(F.explode(_letter_runs("text")).alias("word"))
+    return words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
+
+
+def likeliest_split(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The words of a run of letters by a unigram model; an unknown word gets less likely with each letter."""
+    all_words = log(total)
+    scores = {w: log(n) - all_words for w, n in counts.items()}
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        best.append(max(
+            (best[a][0] + scores.get(name[a:end], -all_words - 2.3 * (end - a)), a) for a in range(max(0, end - LONGEST_WORD), end)
+        ))
+    out, end = [], len(name)
+    while end:
+        out.append(name[best[end][1] : end])
+        end = best[end][1]
+    return out[::-1]
+
+
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with its ``words``. A name meets the counts of all words that it holds."""
+    total = (counts.agg(F.sum("count")).first()[0] or 0) + 1
+    usual = total // 10_000 + 1  # for the words named by hand, that texts may lack
+    pieces = names.where(F.length("name") > 1).select("name", F.expr(
+        "explode(array_distinct(flatten(transform(sequence(1, length(name) - 1), i -> transform("
+        f"sequence(2, least({LONGEST_WORD}, length(name) - i + 1)), n -> substring(name, i, n))))))"
+    ).alias("word"))
+    known = pieces.join(counts, "word").groupBy("name").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+
+    def split(runs: pa.Array, known_of: pa.Array) -> list[pa.Array]:
+        out = []
+        for name, rows in zip(runs.to_pylist(), known_of.to_pylist()):
+            own = {r["word"]: r["count"] for r in rows or ()}
+            out.append(likeliest_split(name, own | {w: max(own.get(w, 0), usual) for w in BLOCKED_WORDS if w in name}, total))
+        return [pa.array(out, pa.list_(pa.string()))]
+
+    return map_text(names.join(known, "name", "left"), "words array<string>", split, keep=["name"], text="name", also=["known"])
+
+
+def word_scores(words: DataFrame) -> DataFrame:
+    """Per word, the log of how much likelier it is in a URL to block. ``words`` has them for ``n`` URLs each."""
+    by_hand = words.sparkSession.createDataFrame([(w,) for w in BLOCKED_WORDS], "word string")
+    counted = words.select("marked", "n", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum(F.when(F.col("marked"), F.col("n")).otherwise(0)).alias("bad"),
+        F.sum(F.when(F.col("marked"), 0).otherwise(F.col("n"))).alias("good"),
     )
-    rows = counted.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(most).collect()
-    counts = {w: (1, 0) for w in BLOCKED_WORDS} | {r["word"]: (r["bad"], r["good"]) for r in rows}
-    bad, good = (sum(c[i] for c in counts.values()) + len(counts) for i in (0, 1))
-    return {w: log((b + 1) / bad) - log((g + 1) / good) for w, (b, g) in counts.items()}, log((marked + 1) / (n - marked + 1))
+    unseen = by_hand.join(counted, "word", "left_anti").select("word", F.lit(1).alias("bad"), F.lit(0).alias("good"))
+    every = counted.unionByName(unseen)
+    bad, good = every.agg(F.sum("bad") + F.count("*"), F.sum("good") + F.count("*")).first()
+    return every.select("word", (F.log((F.col("bad") + 1) / bad) - F.log((F.col("good") + 1) / good)).alias("word_score"))
+
+
+def _address_scores(parts: DataFrame, texts: DataFrame) -> tuple[DataFrame, float]:
+    """The score of each distinct host and path that has letters, and the score that all URLs start with."""
+    of = lambda part, host: F.transform(_letter_runs(part), lambda w: F.struct(w.alias("name"), F.lit(host).alias("in_host")))
+    runs = parts.groupBy("host", "path").agg(F.count("*").alias("n")).select(
+        "host", "path", "n", F.explode(F.concat(of("host", True), of("path", False))).alias("r")
+    ).select("host", "path", "n", "r.*")
+    split = split_names(runs.select("name").distinct(), word_counts(texts).checkpoint())
+    blocked = F.col("in_host") & F.arrays_overlap("words", F.array(*map(F.lit, BLOCKED_WORDS)))
+    words = runs.join(split, "name").groupBy("host", "path", "n").agg(
+        F.flatten(F.collect_list("words")).alias("words"), F.bool_or(blocked).alias("marked")
+    ).checkpoint()
+    marked = words.where("marked").agg(F.sum("n")).first()[0] or 0
+    start = log((marked + 1) / (parts.count() - marked + 1))
+    scored = words.select("host", "path", F.explode("words").alias("word")).join(word_scores(words), "word").groupBy("host", "path")
+    # added in order of size, so that equal URLs have equal scores in every run
+    added = F.aggregate(F.array_sort(F.collect_list("word_score")), F.lit(start), lambda done, x: done + x)
+    return scored.agg(added.alias("score")), start
 
 
 def judge_urls(pages: DataFrame, texts: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -109,16 +124,11 @@ def judge_urls(pages: DataFrame, texts: DataFrame, rules: Sequence[tuple[str, st
     the words of ``texts``. A URL without words, or null, is judged by how
     common URLs to block are.
     """
+    shared_dir(pages.sparkSession)
     host, path = host_and_path()
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    words = _words_column(parts, Segmenter(word_counts(texts)), keep=["page_id", "host", "path"])
-    scores, start = word_scores(words)
-    shared = pages.sparkSession.sparkContext.broadcast(scores)
-
-    def score(_: pa.Array, words_of: pa.Array) -> list[pa.Array]:
-        return [pa.array([start + sum(shared.value.get(w, 0.0) for w in x) for x in words_of.to_pylist()], pa.float64())]
-
-    scored = map_text(words, "score double", score, keep=["page_id", "host", "path"], text="host", also=["words"])
+    scores, start = _address_scores(parts, texts)
+    scored = parts.join(scores, ["host", "path"], "left").withColumn("score", F.coalesce("score", F.lit(start)))
     rule = verdict = F.lit(None).cast("string")
     for action, name, begin in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = ((F.col("host") == name) | F.col("host").endswith(f".{name}")) & F.col("path").startswith(begin)

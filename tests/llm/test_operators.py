@@ -197,6 +197,15 @@ def test_url_rules_and_word_model(spark):
     assert (got[104].rule, got[104].verdict) == ("org/", "block")
 
 
+def test_rare_words_split_names_too(spark):
+    letters = "abcdefghijklmnop"
+    usual = [f"{a}{b}{c}{d}" for a in letters for b in letters for c in letters for d in letters][:60_000]
+    texts = frame(spark, [" ".join(usual * 2), "quartz violin"])
+    names = spark.createDataFrame([("quartzviolin",), ("q",)], "name string")
+    got = {r[0]: r[1] for r in urls.split_names(names, urls.word_counts(texts)).collect()}
+    assert got == {"quartzviolin": ["quartz", "violin"], "q": ["q"]}
+
+
 # ---------------------------------------------------------------- fingerprints
 
 
