@@ -1,11 +1,12 @@
 """License notices in texts, found with MinHash over overlapping windows.
 
-A notice's shingles are pairs of words, since the shortest notices have five
+A notice's shingles are pairs of words, since the shortest notice has three
 words. Windows of twice a notice's length, each half over the next, hold every
 occurrence whole. A window and a notice meet if one of their 32 smallest
 hashes agrees. A notice that is there shares at least a third of all shingles
 with its window, so all 32 miss once in 400,000 times. What meets is verified:
-SHARE of the notice's shingles must be in the window.
+SHARE of the notice's shingles must be in the window, and all of those in the
+license's name, as one word there can make it another license.
 """
 
 from __future__ import annotations
@@ -23,19 +24,26 @@ PAIR = 2
 SHARE = 0.8
 _SEEDS = mix(np.arange(1, 33, dtype=np.uint64))
 
-#: License and wording of its notice.
+#: Licenses with the names that notices call them by.
+_NAMES = (
+    ("MIT", "the MIT License"), ("ISC", "the ISC License"), ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("BSD", "the BSD License"), ("BSD", "the BSD 2-Clause License"), ("BSD", "the BSD 3-Clause License"),
+    ("GPL", "the GNU General Public License"), ("AGPL", "the GNU Affero General Public License"),
+    ("LGPL", "the GNU Lesser General Public License"), ("LGPL", "the GNU Lesser Public License"),
+    ("LGPL", "the GNU Library General Public License"), ("AGPL", "the GNU Affero Public License"),
+    ("MPL-2.0", "the Mozilla Public License, Version 2.0"), ("EPL", "the Eclipse Public License"), ("CC0", "CC0 1.0"),
+    *((f"CC-{kind}", f"CC {kind} {version}") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("2.0", "2.5", "3.0", "4.0")),
+)
+#: License, wording of its notice, and the words in it that tell it from others: these must be there whole.
 NOTICES = (
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL", "licensed under the GNU General Public License"),
-    ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("CC-BY", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC", "Licensed under CC BY-NC 4.0"),
+    *((license_name, f"{verb} under {name}", name) for license_name, name in _NAMES for verb in ("Released", "Licensed", "Distributed")),
+    *((license_name, f"you can redistribute it and/or modify it under the terms of {name} as published by the Free Software Foundation", name)
+      for license_name, name in _NAMES if "GNU" in name),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ""),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", ""),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", ""),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License", "Mozilla Public License"),
+    ("All-rights-reserved", "All rights reserved", ""),
 )
 
 
@@ -44,11 +52,11 @@ def _least(shingles: np.ndarray) -> np.ndarray:
     return np.stack([mix(shingles ^ seed).min(axis=1) for seed in _SEEDS], axis=1)
 
 
-def _notice_sets(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, np.ndarray]]:
-    return [(name, np.unique(runs(split_words(pa.array([text]), LETTERS_DIGITS).hash, PAIR))) for name, text in notices]
+def _pairs(text: str) -> np.ndarray:
+    return np.unique(runs(split_words(pa.array([text]), LETTERS_DIGITS).hash, PAIR))
 
 
-def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str, str], ...] = NOTICES) -> DataFrame:
     """One row per notice found: doc_id, license, share, first_word, last_word.
 
     ``share`` is that of the notice's word pairs that are there. Words are
@@ -56,11 +64,11 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
     numbered from 0. Where notices overlap, the fullest, then longest one
     counts. Empty and null texts have none.
     """
-    sets = _notice_sets(notices)
+    sets = [(license_name, _pairs(text), _pairs(name)) for license_name, text, name in notices]
     by_length = defaultdict(list)
-    for license_name, own in sets:
-        by_length[len(own)].append((license_name, own, _least(own[None, :])[0]))
-    known = np.unique(np.concatenate([own for _, own in sets]))
+    for license_name, own, telling in sets:
+        by_length[len(own)].append((license_name, own, telling, _least(own[None, :])[0]))
+    known = np.unique(np.concatenate([own for _, own, _ in sets]))
 
     def found(texts: pa.Array) -> list[pa.Array]:
         words = split_words(texts, LETTERS_DIGITS)
@@ -75,7 +83,7 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
                 continue
             places = np.minimum(windows[:, None] + np.arange(2 * n), len(pairs) - 1)
             smallest = _least(pairs[places])
-            for license_name, own, least in group:
+            for license_name, own, telling, least in group:
                 for w in np.flatnonzero((smallest == least).any(axis=1)).tolist():
                     at = hits[np.searchsorted(hits, windows[w]) : np.searchsorted(hits, windows[w] + 2 * n)]
                     at = at[np.isin(pairs[at], own)]
@@ -83,7 +91,7 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
                     for text in np.unique(texts_of).tolist():
                         mine = at[texts_of == text]
                         share = len(np.unique(pairs[mine])) / n
-                        if share >= SHARE:
+                        if share >= SHARE and np.isin(telling, pairs[mine]).all():
                             a = int(words.first[text])
                             matches[text].append((share, n, license_name, int(mine[0]) - a, int(mine[-1]) + PAIR - 1 - a))
         return [pa.array([_best(matches.get(t, [])) for t in range(len(texts))], _MATCH)]

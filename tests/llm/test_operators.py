@@ -264,6 +264,18 @@ def test_license_notices_are_found_once(spark):
     assert [(r.doc_id, r.license, r.first_word, r.last_word) for r in got] == [(0, "CC-BY-NC", 200, 206), (1, "MIT", 0, 4)]
 
 
+def test_licenses_with_like_names_are_told_apart(spark):
+    want = {
+        "Licensed under the GNU Lesser General Public License": "LGPL", "Licensed under the GNU Lesser Public License": "LGPL",
+        "licensed under the GNU Affero General Public License": "AGPL", "Licensed under the GNU General Public License": "GPL",
+        "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND", "Licensed under CC BY 3.0": "CC-BY", "Licensed under CC BY-SA 4.0": "CC-BY-SA",
+        "Released under the BSD License": "BSD", "Released under the ISC License": "ISC", "Licensed under CC0 1.0": "CC0",
+        "Distributed under the Eclipse Public License": "EPL", "(c) A. Writer. All rights reserved.": "All-rights-reserved",
+    }
+    got = licenses.find_licenses(frame(spark, [f"some words {t} and more" for t in want])).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.license) for r in got] == list(enumerate(want.values()))
+
+
 # ---------------------------------------------------------------- pages
 
 
