@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import decontaminate, licenses, main_text, mix, near_copies, quality, repeats, urls
+from feedmart.llm import decontaminate, licenses, main_text, mix, near_copies, pieces, quality, repeats, search, urls
 
 #: Which URLs are decided by hand: verdict, host with its subdomains, start of the path.
 SITE_RULES = (
@@ -85,3 +87,23 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """License notices in documents: which, how complete, and where."""
     return licenses.find_licenses(_read(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return search.rank_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"), best=10)
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, and of the text that these give back.
+
+    The model is piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(_read(spark, root, "documents").select("doc_id", "text"), model).drop("text")
+    return pieces.decode(encoded, model, into="decoded").select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
