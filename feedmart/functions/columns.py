@@ -170,11 +170,14 @@ def compact_json(payload: Column) -> Column:
     """The JSON text re-rendered compactly (no spaces), NULL when it isn't one JSON value.
 
     Numbers keep their digits and repeated keys stay. The value is read as the
-    only element of an array, so that text after it makes it invalid.
+    only element of an array, so that text after it makes it invalid. A text
+    that closes this array itself isn't valid as a field of an object.
     """
     listed = F.concat(F.lit("["), payload, F.lit("]"))
     compact = F.get_json_object(listed, "$")
-    return F.when(F.json_array_length(listed) == 1, F.substr(compact, F.lit(2), F.length(compact) - 2))
+    named = F.concat(F.lit('{"v":'), payload, F.lit("}"))
+    alone = ~F.contains(payload, F.lit("]")) | F.get_json_object(named, "$.v").isNotNull()
+    return F.when((F.json_array_length(listed) == 1) & alone, F.substr(compact, F.lit(2), F.length(compact) - 2))
 
 
 # A compact rendering of numeric zero: 0, -0, 0.0, 0E+10 and the like.

@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.operators import merge as k
 from feedmart.operators import quality as q
+from feedmart.operators import reconcile
 from feedmart.operators import validate as v
-from feedmart.plans import ingest, marts, monitoring, pages
+from feedmart.plans import cycle, daily, ingest, marts, monitoring, pages, stories
 from feedmart.plans import models as m
 from feedmart.plans import reports as r
 from feedmart.session import configure, new_workspace, shared_dir
 from feedmart.sources import landing, repos
 from feedmart.sources.sql import sql_query as run_sql
 from feedmart.sources.warehouse import Warehouse, read_input, stream_input
-from feedmart.streaming import incremental
+from feedmart.streaming import incremental, trending
 
 EVENT_SEARCH = "bot"
 STORY_SEARCH = "data"
@@ -264,6 +265,59 @@ def incremental_story_ingest(spark, root):
     return wh.table("hn_stories_raw")
 
 
+def live_trending_repos(spark, root):
+    wh = _workspace(spark, root, "live-trending", ())
+    folder, files = stream_input(spark, root, "gh_event_feed")
+    trending.start_live_trending(wh, folder, f"{wh.root}/_streams/trending", file_glob=files).awaitTermination()
+    return wh.table("live_trending_repos")
+
+
+def _valid_feeds(spark, root) -> tuple[DataFrame, DataFrame]:
+    """Both landed feeds, validated poll by poll."""
+    keep = {"batch": ["poll_id"], "keep": ["poll_id"]}
+    return v.validate_events(_t(spark, root, "gh_event_feed"), **keep), v.validate_stories(_t(spark, root, "hn_story_feed"), **keep)
+
+
+def incremental_daily_activity(spark, root):
+    wh = _workspace(spark, root, "daily-activity", ("github_events_raw", "hn_stories_raw"))
+    return daily.load_and_renew(wh, *_valid_feeds(spark, root), _now())
+
+
+def guarded_load(spark, root):
+    wh = _workspace(spark, root, "guarded-load", ("github_events_raw", "hn_stories_raw"))
+    return ingest.guarded_load(wh, _t(spark, root, "gh_event_feed"), _t(spark, root, "hn_story_feed"), _now())
+
+
+def warehouse_cycle(spark, root):
+    """Load, rebuild and check the warehouse once, and report every table. ``python -m feedmart`` also fails where a stage did."""
+    wh = _workspace(spark, root, "cycle", ("github_events_raw", "hn_stories_raw", "ingestion_log"))
+    landed = [read_input(spark, root, name) for name in ("gh_event_pages", "hn_rankings", "hn_items")]
+    return cycle.run_cycle(wh, *landed, _now()).tables
+
+
+def story_versions(spark, root):
+    return stories.story_versions(_t(spark, root, "hn_story_feed"))
+
+
+def story_reposts(spark, root):
+    return stories.story_reposts(_t(spark, root, "hn_stories_raw"))
+
+
+def reconcile_event_store(spark, root):
+    expected = reconcile.first_valid(_valid_feeds(spark, root)[0])
+    return reconcile.reconcile_events(expected, _t(spark, root, "github_events_raw"))
+
+
+def build_repo_catalog(spark, root):
+    wh = _workspace(spark, root, "repo-catalog", ())
+    repos.fill_repo_catalog(wh, repos.named_repos(_t(spark, root, "github_events_raw"), _valid_feeds(spark, root)[0]), _now())
+    return wh.table("github_repos_raw")
+
+
+def daily_star_gainers(spark, root):
+    return repos.daily_star_gainers(_t(spark, root, "github_events_raw"), _t(spark, root, "github_repos_raw"))
+
+
 # ---------------------------------------------------------------- SQL
 
 

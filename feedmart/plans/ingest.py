@@ -18,8 +18,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.merge import append_run_log, insert_new_events, next_run_id, run_rows, upsert_stories
-from feedmart.operators.validate import judge_events, validate_stories
+from feedmart.operators.merge import admit, append_run_log, insert_new_events, next_run_id, run_rows, upsert_stories
+from feedmart.operators.validate import (
+    event_validation_report,
+    judge_events,
+    story_validation_report,
+    validate_events,
+    validate_stories,
+)
 from feedmart.schemas import EVENT_LOADER, STORY_LOADER
 from feedmart.session import shared_dir
 from feedmart.sources.landing import read_event_pages, select_top_stories
@@ -126,12 +132,13 @@ def _failed(warehouse: Warehouse, polls: DataFrame, labels: tuple[str, str], sta
 
 
 def run_event_loader(warehouse: Warehouse, pages: DataFrame, clock: dt.datetime, max_pages: int = 3,
-                     raise_errors: bool = True) -> LoaderResult:
+                     raise_errors: bool = True, guarded: bool = False) -> LoaderResult:
     """Load every landed poll of event pages into ``github_events_raw``.
 
     records_fetched counts the events read from a poll, records_inserted its
     valid events whose id was new, records_skipped its other valid events.
-    A failed or empty page only shortens a poll's read.
+    A failed or empty page only shortens a poll's read. A ``guarded`` loader
+    keeps out valid events that break the table's rules (see ``admit``).
     """
     warehouse.ensure("github_events_raw")
     warehouse.ensure("ingestion_log")
@@ -141,7 +148,10 @@ def run_event_loader(warehouse: Warehouse, pages: DataFrame, clock: dt.datetime,
         read = read_event_pages(pages, max_pages)  # one event per poll and id, so judging drops none
         shared_dir(warehouse.spark)
         judged = judge_events(read, batch=["poll_id"], order=["page", "position"], keep=["poll_id"]).checkpoint()
-        counts, totals = insert_new_events(warehouse, judged.where("valid").drop("valid"), clock)
+        valid = judged.where("valid").drop("valid")
+        if guarded:
+            valid, _ = admit(warehouse, "github_events_raw", valid, clock)
+        counts, totals = insert_new_events(warehouse, valid, clock)
         fetched = judged.groupBy("poll_id").agg(F.count(F.lit(1)).alias("records_fetched"))
         per_poll = _runs_per_poll(polls, fetched, counts)
         elapsed = time.monotonic() - t0
@@ -157,20 +167,23 @@ def run_event_loader(warehouse: Warehouse, pages: DataFrame, clock: dt.datetime,
 
 
 def run_story_loader(warehouse: Warehouse, rankings: DataFrame, items: DataFrame, clock: dt.datetime,
-                     limit: int = 100, raise_errors: bool = True) -> LoaderResult:
+                     limit: int = 100, raise_errors: bool = True, guarded: bool = False) -> LoaderResult:
     """Load every landed ranking poll into ``hn_stories_raw``.
 
     records_fetched counts the stories chosen, records_inserted the valid
     ones whose id was new, records_skipped the other valid ones (their
-    counters are still updated).
+    counters are still updated). ``guarded`` is as for the event loader.
     """
     warehouse.ensure("hn_stories_raw")
     warehouse.ensure("ingestion_log")
     t0 = time.monotonic()
     polls = rankings.select("poll_id").distinct()
     try:
-        chosen = select_top_stories(rankings, items, limit)
+        shared_dir(warehouse.spark)
+        chosen = select_top_stories(rankings, items, limit).checkpoint()
         valid = validate_stories(chosen, batch=["poll_id"], order="rank", keep=["poll_id"])
+        if guarded:
+            valid, _ = admit(warehouse, "hn_stories_raw", valid, clock)
         counts, totals = upsert_stories(warehouse, valid, clock)
         fetched = chosen.groupBy("poll_id").agg(F.count(F.lit(1)).alias("records_fetched"))
         per_poll = _runs_per_poll(polls, fetched, counts)
@@ -187,7 +200,7 @@ def run_story_loader(warehouse: Warehouse, rankings: DataFrame, items: DataFrame
 
 
 def run_all_loaders(warehouse: Warehouse, pages: DataFrame, rankings: DataFrame, items: DataFrame,
-                    clock: dt.datetime, max_pages: int = 3, limit: int = 100) -> JobResult:
+                    clock: dt.datetime, max_pages: int = 3, limit: int = 100, guarded: bool = False) -> JobResult:
     """Run the event loader, then the story loader; one failing does not stop the other.
 
     The caller decides how to end the job: ``raise_if_failed`` fails it
@@ -196,9 +209,35 @@ def run_all_loaders(warehouse: Warehouse, pages: DataFrame, rankings: DataFrame,
     for name in ("github_events_raw", "hn_stories_raw", "ingestion_log"):
         warehouse.ensure(name)
     job = JobResult()
-    job.results[EVENT_LOADER[0]] = run_event_loader(warehouse, pages, clock, max_pages, raise_errors=False)
-    job.results[STORY_LOADER[0]] = run_story_loader(warehouse, rankings, items, clock, limit, raise_errors=False)
+    job.results[EVENT_LOADER[0]] = run_event_loader(warehouse, pages, clock, max_pages, raise_errors=False, guarded=guarded)
+    job.results[STORY_LOADER[0]] = run_story_loader(warehouse, rankings, items, clock, limit, raise_errors=False, guarded=guarded)
     return job
 
 
-__all__ = ["append_run_log", "run_all_loaders", "run_event_loader", "run_story_loader", "RESULT_COLUMNS"]
+def guarded_load(warehouse: Warehouse, event_feed: DataFrame, story_feed: DataFrame, clock: dt.datetime) -> DataFrame:
+    """Load both landed feeds, keep out records that break the table rules, and account for every landed record.
+
+    Each poll is validated alone. Returns a row per table and poll: landed =
+    invalid + duplicates + quarantined + inserted + skipped. A record kept out
+    changes nothing stored, so a later poll's sound copy still loads.
+    """
+    keep = {"batch": ["poll_id"], "keep": ["poll_id"]}
+    out = None
+    for table, merge, valid, report in (
+        ("github_events_raw", insert_new_events, validate_events(event_feed, **keep), event_validation_report(event_feed, ["poll_id"])),
+        ("hn_stories_raw", upsert_stories, validate_stories(story_feed, **keep), story_validation_report(story_feed, ["poll_id"])),
+    ):
+        sound, broken = admit(warehouse, table, valid, clock)
+        counts, _ = merge(warehouse, sound, clock)
+        kept_out = broken.groupBy("poll_id").agg(F.count("*").alias("quarantined"))
+        number = lambda column, name: F.coalesce(column, F.lit(0)).cast("bigint").alias(name)
+        rows = report.join(kept_out, "poll_id", "left").join(counts, "poll_id", "left").select(
+            F.lit(table).alias("table_name"), "poll_id", number("total", "landed"), number("invalid", "invalid"),
+            number("duplicates_removed", "duplicates"), number("quarantined", "quarantined"),
+            number("records_inserted", "inserted"), number("records_skipped", "skipped"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+__all__ = ["guarded_load", "append_run_log", "run_all_loaders", "run_event_loader", "run_story_loader", "RESULT_COLUMNS"]

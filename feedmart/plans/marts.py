@@ -2,8 +2,8 @@
 
 ``build_marts`` composes the models into the seven mart frames; the
 staging and intermediate frames stay lazy and are never written.
-``refresh_marts`` writes every mart as a new generation of its table, so a
-rerun replaces the marts and never appends. ``read_mart_or_raw`` serves a
+``refresh_marts`` writes every mart whole, so a rerun replaces the marts and
+never appends. ``read_mart_or_raw`` serves a
 report from its mart when the mart exists and has rows, otherwise computes
 the same rows from the stored tables.
 """

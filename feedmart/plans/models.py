@@ -371,7 +371,8 @@ def mart_combined_trending(repo_activity: DataFrame, hn_summary: DataFrame, top:
 
     Repository rows are the first ``top`` by events (ties by name); story rows
     are those whose score rank is at most ``top``, so ties may add rows.
-    ``source_rank`` ranks within each source, descending, NULL first.
+    ``source_rank`` ranks within each source, descending, NULL first; for
+    stories that is their ``score_rank``, so only the repositories are ranked here.
     """
     repos = (
         repo_activity.orderBy(F.col("total_events").desc(), F.col("repo_name").asc())
@@ -384,6 +385,7 @@ def mart_combined_trending(repo_activity: DataFrame, hn_summary: DataFrame, top:
             F.col("unique_contributors").cast("bigint").alias("engagement"),
             F.col("last_event_at").alias("published_at"),
         )
+        .withColumn("source_rank", F.rank().over(Window.orderBy(F.col("score_or_activity").desc_nulls_first())).cast("int"))
     )
     stories = hn_summary.where(F.col("score_rank") <= top).select(
         F.lit("hacker_news").alias("source"),
@@ -392,13 +394,9 @@ def mart_combined_trending(repo_activity: DataFrame, hn_summary: DataFrame, top:
         F.col("score").cast("bigint").alias("score_or_activity"),
         F.col("comment_count").cast("bigint").alias("engagement"),
         F.col("time_posted").alias("published_at"),
+        F.col("score_rank").cast("int").alias("source_rank"),
     )
-    w = Window.partitionBy("source").orderBy(F.col("score_or_activity").desc_nulls_first())
-    return (
-        repos.unionByName(stories)
-        .withColumn("source_rank", F.rank().over(w).cast("int"))
-        .orderBy("source", "source_rank")
-    )
+    return repos.unionByName(stories).orderBy("source", "source_rank")
 
 
 MART_COMBINED_TRENDING_SQL = f"""

@@ -165,6 +165,13 @@ HN_STORY_SIGHTINGS = StructType([
     *[f for f in HN_STORIES_RAW.fields if f.name != "ingested_at"],
 ])
 
+# The live list of busy repositories: events per hour, repository and actor of
+# each micro-batch, and the list made from them.
+REPO_HOURS = _schema(("hour", TimestampNTZType()), ("repo_name", StringType()), ("actor_login", StringType()), ("events", LongType()))
+LIVE_TRENDING_REPOS = _schema(
+    ("hour", TimestampNTZType()), ("rank", IntegerType()), ("repo_name", StringType()), ("events", LongType()), ("people", LongType())
+)
+
 TABLES: dict[str, StructType] = {
     "gh_event_feed": GH_EVENT_FEED,
     "gh_event_pages": GH_EVENT_PAGES,
@@ -177,6 +184,8 @@ TABLES: dict[str, StructType] = {
     "ingestion_log": INGESTION_LOG,
     "github_event_sightings": GITHUB_EVENT_SIGHTINGS,
     "hn_story_sightings": HN_STORY_SIGHTINGS,
+    "repo_hours": REPO_HOURS,
+    "live_trending_repos": LIVE_TRENDING_REPOS,
 }
 
 # Table rules of the stored tables: character limits and required columns.
@@ -186,6 +195,11 @@ STORY_LENGTH_LIMITS = {"author": 255, "story_type": 32}
 EVENT_REQUIRED = ("event_id", "event_type")
 STORY_REQUIRED = ("hn_id", "title")
 
+TABLE_RULES = {
+    "github_events_raw": (EVENT_REQUIRED, EVENT_LENGTH_LIMITS),
+    "hn_stories_raw": (STORY_REQUIRED, STORY_LENGTH_LIMITS),
+}
+
 # Audit labels written to the run log: (pipeline, source).
 EVENT_LOADER = ("github_events", "github_api")
 STORY_LOADER = ("hn_stories", "hackernews_api")

@@ -53,11 +53,16 @@ def read_event_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
         ).alias("_stop"),
     )
     read = pages.where(in_range).join(first_bad, "poll_id").where(F.col("page") < F.col("_stop"))
+    # Both an object and a string that holds one's text come out as text here; only an object has a field.
+    # Pages without any string that begins with a brace need no second look.
+    no_such_string = ~F.col("body").rlike(r'"\s*\{')
+    is_object = no_such_string | F.expr("get_json_object(body, concat('$[', position, '].id'))").isNotNull()
     events = read.select(
         "poll_id",
         "page",
+        "body",
         F.posexplode(F.from_json("body", "array<string>")).alias("position", "text"),
-    ).where(F.col("text").startswith("{")).select(
+    ).where(F.col("text").startswith("{") & is_object).select(
         "poll_id", "page", "position", _parsed(F.col("text"), PAGE_EVENT).alias("e")
     ).select(
         "poll_id",

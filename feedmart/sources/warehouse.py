@@ -1,22 +1,16 @@
-"""Reading the given tables, and a writable warehouse of Parquet tables.
-
-Plain Parquet has no MERGE and a table cannot be overwritten while a plan is
-reading it, so a warehouse table is a folder of *generations*, each holding
-one or more *segments*:
-
-    <root>/<table>/g=<generation>/<segment>/part-*.parquet
-
-A table reads every committed segment (one with Spark's ``_SUCCESS`` marker)
-of its newest committed generation. A table may also start from an existing
-Parquet table elsewhere (its *base*), read as part of generation 0 and never
-copied or changed. Appending writes a new segment into that
-generation; replacing writes a new generation, which readers see only once
-its write has committed. Merging writes only the changed rows, as a numbered
-*change* segment that readers lay over the rest by key, newest first; every
-COMPACT_AFTER changes, the table is written anew as one generation. A segment
-may be given a fixed name, and writing it again overwrites it, so a retried
-micro-batch leaves exactly one copy. Old generations are kept; nothing is
-deleted. A table has one merging writer at a time.
+"""Reading the given tables, and a warehouse of plain Parquet tables that jobs write.
+
+A warehouse table is a folder ``<root>/<table>`` of Parquet files, in one of
+three layouts:
+
+* tables that only grow are partitioned by ``load``, one partition a write.
+  Writing a load again replaces it, so a retried micro-batch leaves one copy;
+* tables in PARTS, of which some rows change, are partitioned by what a row's
+  key or day falls into. A merge reads and rewrites only the parts it touches;
+* marts and other tables that are always made whole are written in one piece.
+
+A table may go on from an existing Parquet table elsewhere (its *base*), which
+is read in place and never changed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,14 +19,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from feedmart.schemas import TABLES
 
-#: Change segments that a table gathers before it is written anew.
-COMPACT_AFTER = 32
-#: Tables whose rows may change, with their key.
-KEYS = {"hn_stories_raw": "hn_id"}
+#: Tables of which single parts are rewritten: the key of their rows, and the part that a row belongs to.
+#: Story ids rise with time, so a poll's stories lie in the last few ranges of ids.
+PARTS = {
+    "hn_stories_raw": ("hn_id", "hn_id div 100000"),
+    "mart_combined_activity_by_day": ("activity_date", "date_format(activity_date, 'yyyy-MM-dd')"),
+    "live_trending_repos": ("hour", "date_format(hour, 'yyyy-MM-dd')"),
+    "github_repos_raw": ("repo_id", "pmod(xxhash64(repo_id), 64)"),
+}
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,7 +39,7 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class _Fs:
-    """The Hadoop file system of a path, so listings work on cluster storage."""
+    """The Hadoop file system of a path, so that paths on cluster storage can be looked at."""
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
@@ -54,12 +52,6 @@ class _Fs:
     def is_folder(self, path: str) -> bool:
         return self.exists(path) and bool(self._fs.getFileStatus(self._path_cls(path)).isDirectory())
 
-    def children(self, path: str) -> list[str]:
-        p = self._path_cls(path)
-        if not self._fs.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p) if s.isDirectory())
-
 
 def stream_input(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     """The folder and file pattern to stream ``<root>/<name>.parquet`` from, be it a file or a folder of part files."""
@@ -67,22 +59,8 @@ def stream_input(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     return (path, "*.parquet") if _Fs(spark, path).is_folder(path) else (root, f"{name}.parquet")
 
 
-_CHANGE = StructType().add("_change", LongType())
-
-
-def _change_number(path: str) -> int:
-    """The number of a change segment, 0 for other segments."""
-    folder = path.rsplit("/", 1)[-1]
-    return int(folder.split("-", 2)[1]) if folder.startswith("change-") else 0
-
-
-def _segment_name(path: str) -> str:
-    folder = path.rsplit("/", 1)[-1]
-    return folder.split("-", 2)[2] if folder.startswith("change-") else folder
-
-
 class Warehouse:
-    """Parquet tables under ``root`` with append and snapshot-replace."""
+    """Parquet tables under ``root`` that can be appended to, merged into and replaced."""
 
     def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
         self.spark = spark
@@ -90,120 +68,78 @@ class Warehouse:
         self._fs = _Fs(spark, self.root)
         self.bases = dict(bases or {})
 
-    # -- layout
-    def _table_dir(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _committed(self, folder: str) -> bool:
-        return self._fs.exists(f"{folder}/_SUCCESS")
-
-    def _generations(self, name: str) -> list[int]:
-        gens = []
-        for child in self._fs.children(self._table_dir(name)):
-            if child.startswith("g="):
-                gens.append(int(child[2:]))
-        return sorted(gens)
-
-    def _segments(self, name: str, generation: int) -> list[str]:
-        folder = f"{self._table_dir(name)}/g={generation:010d}"
-        return [f"{folder}/{s}" for s in self._fs.children(folder) if self._committed(f"{folder}/{s}")]
-
-    def current_generation(self, name: str) -> int | None:
-        """Newest generation holding a committed segment."""
-        for gen in reversed(self._generations(name)):
-            if self._segments(name, gen):
-                return gen
-        return 0 if name in self.bases else None
-
-    def _paths(self, name: str, gen: int) -> list[str]:
-        paths = self._segments(name, gen)
-        if gen == 0 and name in self.bases:
-            paths = [self.bases[name], *paths]
-        return paths
+    def exists(self, name: str) -> bool:
+        return name in self.bases or self._fs.exists(self.path(name))
+
+    def has_load(self, name: str, load: str) -> bool:
+        """Whether the load was written to its end."""
+        return self._fs.exists(f"{self.path(name)}/load={load}/_SUCCESS")
 
     # -- reading
-    def exists(self, name: str) -> bool:
-        return self.current_generation(name) is not None
-
-    def table(
-        self,
-        name: str,
-        schema: StructType | None = None,
-        exclude_segment: str | None = None,
-    ) -> DataFrame:
-        """The table's current rows.
-
-        ``exclude_segment`` leaves one segment out, so that a retried write
-        can re-read exactly the state it started from.
+    def partitioned(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table's own files, with their partition columns ``load`` and ``part`` (NULL where it has none)."""
+        schema = StructType([*(schema or TABLES[name]).fields]).add("load", "string").add("part", "string")
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def table(self, name: str, schema: StructType | None = None, without: str | None = None) -> DataFrame:
+        """The table's current rows, none if it doesn't exist.
+
+        ``without`` leaves one load out, so that a retried write can read
+        exactly the state it started from.
         """
-        schema = schema or TABLES[name]
-        gen = self.current_generation(name)
-        paths = [] if gen is None else self._paths(name, gen)
-        if exclude_segment is not None:
-            paths = [p for p in paths if _segment_name(p) != exclude_segment]
-        changes = [p for p in paths if _change_number(p)]
-        paths = [p for p in paths if p not in changes]
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-        if not changes:
-            return rows
-        key = KEYS[name]
-        changed = self.spark.read.schema(StructType([*schema.fields, *_CHANGE.fields])).parquet(*changes)
-        newest = changed.groupBy(key).agg(F.max_by(F.struct(*schema.names), "_change").alias("_row")).select("_row.*")
-        return rows.join(newest.select(key), key, "left_anti").select(*schema.names).unionByName(newest)
-
-    def is_empty(self, name: str) -> bool:
-        return not self.exists(name) or self.table(name).isEmpty()
+        schema, parts = schema or TABLES[name], []
+        own = self._fs.exists(self.path(name))
+        if name in self.bases and not (own and name in PARTS):  # the first merge takes the base over
+            parts.append(self.spark.read.schema(schema).parquet(self.bases[name]))
+        if own:
+            rows = self.partitioned(name, schema)
+            if without is not None:
+                rows = rows.where(~F.col("load").eqNullSafe(without))
+            parts.append(rows.select(*schema.names))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     # -- writing
-    def append(self, name: str, df: DataFrame, segment: str | None = None) -> str:
-        """Add rows as a new segment of the current generation (idempotent when named)."""
-        gen = self.current_generation(name)
-        if gen is None:
-            gen = 0
-        seg = segment or f"seg-{uuid.uuid4().hex}"
-        path = f"{self._table_dir(name)}/g={gen:010d}/{seg}"
-        df.write.mode("overwrite").parquet(path)
-        return seg
-
-    def merge(self, name: str, rows: DataFrame, segment: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, load: str | None = None) -> None:
+        """Add rows as one load. A load that is there already is written anew."""
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/load={load or uuid.uuid4().hex}")
+
+    def merge(self, name: str, rows: DataFrame) -> None:
         """Put ``rows``, one per key, in the place of the rows with their keys, or add them.
 
-        Only these rows are written. ``rows`` may read the table. A named
-        segment that is already there is overwritten under its old number.
+        Only the parts that ``rows`` fall into are read and written. ``rows`` may read the table.
         """
-        segment = segment or f"seg-{uuid.uuid4().hex}"
-        found = self._changes(name)
-        if segment not in found and len(found) >= COMPACT_AFTER:
-            self.replace(name, self.table(name))
-            found = {}
-        number = found.get(segment) or max(found.values(), default=0) + 1
-        path = f"{self._table_dir(name)}/g={self.current_generation(name) or 0:010d}/change-{number:010d}-{segment}"
-        rows.withColumn("_change", F.lit(number).cast("bigint")).write.mode("overwrite").parquet(path)
-
-    def _changes(self, name: str) -> dict[str, int]:
-        gen = self.current_generation(name)
-        paths = [] if gen is None else self._segments(name, gen)
-        return {_segment_name(p): _change_number(p) for p in paths if _change_number(p)}
-
-    def replace(self, name: str, df: DataFrame, generation: int | None = None) -> int:
-        """Write the table's full new contents as a new generation.
-
-        ``df`` may read the current generation: the new one is written to a
-        separate folder and becomes current only once committed.
-        """
-        if generation is None:
-            gens = self._generations(name)
-            generation = (gens[-1] + 1) if gens else (1 if name in self.bases else 0)
-        path = f"{self._table_dir(name)}/g={generation:010d}/snapshot"
-        df.write.mode("overwrite").parquet(path)
-        return generation
-
-    def seed(self, name: str, df: DataFrame) -> None:
+        key, part = PARTS[name]
+        rows = rows.checkpoint()
+        if self._fs.exists(self.path(name)):
+            touched = [r[0] for r in rows.select(F.expr(part).cast("string")).distinct().collect()]
+            stored = self.partitioned(name).where(F.col("part").isin(touched)).drop("load", "part")
+        else:
+            stored = self.table(name)
+        self.replace_parts(name, stored.join(rows.select(key), key, "left_anti").unionByName(rows))
+
+    def replace_parts(self, name: str, rows: DataFrame) -> None:
+        """Replace each part that ``rows`` fall into by these rows; files of other parts stay as they are."""
+        # a part is one range of keys or one day, so that its rows fit a task
+        parted = rows.withColumn("part", F.expr(PARTS[name][1]).cast("string")).repartition("part")
+        parted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path(name))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Write a table that is always made whole. ``rows`` can't read the table itself."""
+        rows.write.mode("overwrite").parquet(self.path(name))
+
+    def seed(self, name: str, rows: DataFrame) -> None:
         """Create the table with initial rows unless it exists already."""
         if not self.exists(name):
-            self.replace(name, df, generation=0)
+            if name in PARTS:
+                self.replace_parts(name, rows)
+            else:
+                rows.write.parquet(f"{self.path(name)}/load=first")
 
     def ensure(self, name: str) -> None:
         """Create the table empty when missing."""
-        if not self.exists(name):
-            self.replace(name, self.spark.createDataFrame([], TABLES[name]), generation=0)
+        self.seed(name, self.spark.createDataFrame([], TABLES[name]))

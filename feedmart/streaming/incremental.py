@@ -10,10 +10,10 @@ duration instead of re-reading its files each time; a lost cached block is
 recomputed from the files.
 
 ``foreachBatch`` is at-least-once: a batch may run again after a failure.
-Everything it writes (rows, sightings, the audit row) therefore goes to
-segments named after the stream's id, which its checkpoint holds, and the
-batch. A retry reads the tables without them and overwrites them; a stream
-with a new checkpoint has a new id and touches no other stream's segments.
+What it appends (events, sightings, the audit row) is therefore one load of its
+table, named after the stream's id, which its checkpoint holds, and the batch.
+A retry reads the tables without it and writes it anew; a stream with a new
+checkpoint has a new id and touches no other stream's loads.
 """
 
 from __future__ import annotations
@@ -48,14 +48,14 @@ def _handler(warehouse: Warehouse, name: str, checkpoint: str | None, judge, mer
     def handle(batch: DataFrame, batch_id: int) -> None:
         if checkpoint and not stream_id:
             stream_id.append(warehouse.spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"])
-        segment = "-".join(["stream", name, *stream_id, f"{batch_id:012d}"])
+        load = "-".join(["stream", name, *stream_id, f"{batch_id:012d}"])
         clock = dt.datetime.now(dt.timezone.utc)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fetched = batch.count()
-            totals = merge(warehouse, judge(batch, batch=["poll_id"], keep=["poll_id", "seq"]), clock, segment)
+            totals = merge(warehouse, judge(batch, batch=["poll_id"], keep=["poll_id", "seq"]), clock, load)
             append_run_log(warehouse, *labels, fetched, totals.inserted, totals.skipped,
-                           started_at=clock, finished_at=dt.datetime.now(dt.timezone.utc), segment=segment)
+                           started_at=clock, finished_at=dt.datetime.now(dt.timezone.utc), load=load)
         finally:
             batch.unpersist()
         log.info("%s stream batch %d: %d inserted, %d skipped", name, batch_id, totals.inserted, totals.skipped)
@@ -63,8 +63,8 @@ def _handler(warehouse: Warehouse, name: str, checkpoint: str | None, judge, mer
     return handle
 
 
-def _event_batch(warehouse: Warehouse, name: str, checkpoint: str | None = None):
-    return _handler(warehouse, name, checkpoint, judge_events, insert_sighted_events, EVENT_LOADER)
+def _event_batch(warehouse: Warehouse, name: str, checkpoint: str | None = None, merge=insert_sighted_events):
+    return _handler(warehouse, name, checkpoint, judge_events, merge, EVENT_LOADER)
 
 
 def _story_batch(warehouse: Warehouse, name: str, checkpoint: str | None = None):
@@ -72,12 +72,16 @@ def _story_batch(warehouse: Warehouse, name: str, checkpoint: str | None = None)
 
 
 def start_event_ingest(warehouse: Warehouse, folder: str, checkpoint: str, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int | None = None, available_now: bool = True, name: str = "events"):
-    """Start streaming landed event records in ``folder`` into ``github_events_raw``."""
+                       max_files_per_trigger: int | None = None, available_now: bool = True, name: str = "events",
+                       merge=insert_sighted_events):
+    """Start streaming landed event records in ``folder`` into ``github_events_raw``.
+
+    ``merge`` stores a micro-batch's judged events, and may do more with them.
+    """
     warehouse.ensure("github_events_raw")
     warehouse.ensure("ingestion_log")
     stream = landed_stream(warehouse.spark, folder, GH_EVENT_FEED, file_glob, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_event_batch(warehouse, name, checkpoint)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_event_batch(warehouse, name, checkpoint, merge)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -43,7 +43,8 @@ def test_payload_size_equals_python_rendering_on_every_payload(spark, request, r
 def test_payload_size_edge_values(spark):
     # JSON texts made up for the test.
     values = [None, "", "{}", "[]", "0", "0.0", "false", "null", '""', "not json", '{"commits": []}',
-              '{"a":1,"b":[1,2,{"c":"x,y:z"}]}', '{"t": "h\\u00e9 \\"q\\" \\n"}', '{"x": null, "y": true}', '"abc"', "5"]
+              '{"a":1,"b":[1,2,{"c":"x,y:z"}]}', '{"t": "h\\u00e9 \\"q\\" \\n"}', '{"x": null, "y": true}', '"abc"', "5",
+              "1],[2", '{"a":1}],[{"b":2}', '1},{"v":2', '[1] x', '{"a":[1]}', "[1] ", '"]"']
     got = [r.n for r in one_column(spark, values).select(json_render_size(F.col("v")).alias("n")).collect()]
     assert got == [brute.payload_size(v) for v in values]
 

@@ -253,16 +253,33 @@ def test_unwritable_log_leaves_the_run_as_it_ended(spark, scratch, odd_root, mon
     assert sum(r.records_inserted for r in runs) == wh.table("github_events_raw").count() > 0
 
 
-def test_merge_leaves_other_files_alone_and_compacts(spark, scratch, monkeypatch):
-    from feedmart.sources import warehouse
-    monkeypatch.setattr(warehouse, "COMPACT_AFTER", 2)
+def test_merge_writes_only_the_ranges_it_touches(spark, scratch):
     wh = Warehouse(spark, scratch)
     row = lambda id, score: spark.createDataFrame([(id, f"t{id}", None, score, None, 0, "story", None, CLOCK)], TABLES["hn_stories_raw"])
-    wh.seed("hn_stories_raw", row(1, 1).unionByName(row(2, 2)))
+    wh.seed("hn_stories_raw", row(1, 1).unionByName(row(2, 2)).unionByName(row(900_000, 9)))
     before = set(wh.table("hn_stories_raw").inputFiles())
-    for id, score in ((2, 20), (3, 30), (2, 21)):
+    for id, score in ((2, 20), (3, 30), (2, 21), (1_500_000, 15)):
         wh.merge("hn_stories_raw", row(id, score))
-        if score < 21:
-            assert before < set(wh.table("hn_stories_raw").inputFiles())
-    assert wh.current_generation("hn_stories_raw") == 1
-    assert {(r.hn_id, r.score) for r in wh.table("hn_stories_raw").collect()} == {(1, 1), (2, 21), (3, 30)}
+    assert len(before & set(wh.table("hn_stories_raw").inputFiles())) == 1
+    wh.merge("hn_stories_raw", wh.table("hn_stories_raw").where("hn_id = 3").withColumn("score", F.lit(31)))
+    assert {(r.hn_id, r.score) for r in wh.table("hn_stories_raw").collect()} == {(1, 1), (2, 21), (3, 31), (900_000, 9), (1_500_000, 15)}
+
+
+def test_a_load_written_again_is_replaced(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    runs = lambda *ids: spark.createDataFrame([(i, *[None] * 9) for i in ids], TABLES["ingestion_log"])
+    wh.append("ingestion_log", runs(1, 2), "a")
+    wh.append("ingestion_log", runs(3), "b")
+    wh.append("ingestion_log", runs(4), "b")
+    assert sorted(r.id for r in wh.table("ingestion_log").collect()) == [1, 2, 4]
+    assert [r.id for r in wh.table("ingestion_log", without="a").collect()] == [4]
+
+
+def test_stories_go_on_from_a_given_table(spark, small_root, scratch):
+    """The given table is read in place until the first merge, and never changed."""
+    given = read_input(spark, small_root, "hn_stories_raw")
+    wh = Warehouse(spark, scratch, bases={"hn_stories_raw": f"{small_root}/hn_stories_raw.parquet"})
+    one = given.limit(1).withColumn("score", F.lit(-5)).checkpoint()
+    wh.merge("hn_stories_raw", one)
+    assert wh.table("hn_stories_raw").count() == given.count()
+    assert wh.table("hn_stories_raw").where("score = -5").count() == 1 and given.where("score = -5").count() == 0

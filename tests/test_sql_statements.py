@@ -68,6 +68,7 @@ STATEMENTS = {
     "platform_comparison": r.PLATFORM_COMPARISON_SQL,
     "enrich_repos": repos.ENRICH_REPOS_SQL,
     "trending_repos": repos.TRENDING_REPOS_SQL,
+    "daily_star_gainers": repos.DAILY_STAR_GAINERS_SQL,
     "poll_overlap": mon.POLL_OVERLAP_SQL,
     "story_score_velocity": mon.STORY_SCORE_VELOCITY_SQL,
     "actor_bot_share": mon.ACTOR_BOT_SHARE_SQL,
