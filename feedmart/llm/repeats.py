@@ -1,32 +1,27 @@
 """Passages that repeat across documents, found with a suffix array of what may repeat.
 
-A full suffix array holds every word position. Here most are left out first:
-the key of LEAST words in a row is the smallest hash of the WINDOW runs of RUN
-words in them, so equal words have equal keys, and neighbours mostly share
-one. Only suffixes whose key several documents have can repeat. They are
-sorted by key, by the hash of their first LEAST words, and by document; so all
-that share these words stand together, after the smallest doc_id.
+A full suffix array holds every word position. Here only those are kept where
+the text itself chooses one: of the WINDOW runs of RUN words in LEAST words in a
+row, the one with the smallest hash. Equal passages so have equal places, about
+one in ten words, and only places that several documents have can repeat. Each
+is kept with hashes that reach up to WINDOW - 1 words to the left and right.
+Spark sorts and groups them, so that equal ones stand together after the
+smallest doc_id, and the hashes say how far each match extends to both sides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from feedmart.llm.tokens import NOT_SPACE, chunks, cut_words, map_text, mix, packed, runs, split_words, unpacked
+from feedmart.llm.tokens import NOT_SPACE, cut_words, map_text, mix, packed, runs, split_words, unpacked
 from feedmart.session import shared_dir
 
 RUN, WINDOW = 30, 21
 #: The shortest passage reported, in words.
 LEAST = RUN + WINDOW - 1
-#: Sorted suffixes looked at together. Neighbours in a text that are among them become one span.
-COMPARED = 200_000
 #: 64-bit words of the filter that all tasks get: 16 MB, whatever the size of the corpus.
 FILTER_WORDS = 1 << 21
 
@@ -83,79 +78,41 @@ def _repeated_keys(documents: DataFrame) -> np.ndarray:
     return out
 
 
-def _candidates(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """Every LEAST words in a row whose key may occur in several documents."""
-    shared = documents.sparkSession.sparkContext.broadcast(repeated)
-    schema = to_arrow_schema(StructType.fromDDL(_CANDIDATES))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            text, at, key, every = _passages(batch["text"])
-            some = (shared.value[key % FILTER_WORDS] >> ((key >> 40) % 64)) & 1 == 1
-            columns = (key[some] >> 32, every[some], batch["doc_id"].to_numpy()[text[some]], at[some])
-            yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, schema.types)], schema=schema)
-        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
+def _suffixes(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """The suffixes that may repeat, one for each place with the smallest run: doc_id, at, windows, kind.
 
-    return documents.select("doc_id", "text").mapInArrow(run, _CANDIDATES)
+    ``windows`` are the hashes of the passages of LEAST words that have this
+    place in common, WINDOW at most, from word ``at`` on. They tell how far a
+    match reaches to either side. Suffixes with equal ones are of one ``kind``.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(repeated)
 
+    def suffixes(texts: pa.Array) -> list[pa.Array]:
+        text, at, key, every = _passages(texts)
+        some = (shared.value[key % FILTER_WORDS] >> ((key >> 40) % 64)) & 1 == 1
+        text, at, key, every = text[some], at[some], key[some], every[some]
+        head = np.flatnonzero(_changes(text, key))
+        since = np.arange(len(text)) - np.repeat(head, np.diff(np.r_[head, len(text)]))
+        head = np.flatnonzero(since % WINDOW == 0)  # the same run may be the smallest again and again
+        kind = np.add.reduceat(mix(every.view(np.uint64)), head) if len(head) else head
+        windows = pa.ListArray.from_arrays(pa.array(np.r_[head, len(text)], pa.int32()), pa.array(every))
+        found = pa.StructArray.from_arrays([pa.array(at[head].astype(np.int64)), windows, pa.array(kind.view(np.int64))], names=["at", "windows", "kind"])
+        return [_lists(text[head], len(texts), found)]
 
-_CANDIDATES = "key int, passage bigint, doc_id bigint, at int"
-_MATCHES = "doc_id bigint, first bigint, last bigint, other bigint, passage bigint"
+    columns = "array<struct<at: bigint, windows: array<bigint>, kind: bigint>>"
+    return map_text(documents, f"found {columns}", suffixes, keep=["doc_id"]).select("doc_id", F.explode("found").alias("s")).select("doc_id", "s.*")
 
 
-def _compare(candidates: DataFrame) -> DataFrame:
-    """Spans that sorted candidates share with the smallest doc_id that has the same words.
+def _reaches(suffixes: DataFrame) -> DataFrame:
+    """For each kind of suffix, the words [low, high) that it shares, and the smallest doc_id that has them.
 
-    A partition's first passage may begin in an earlier partition, and its
-    last one go on in the next. All rows of the first and one of the last come
-    back with ``passage`` and without ``other``, which is then the smallest
-    doc_id among them.
+    The first document of each kind stands for all others, so a passage that
+    many documents have is looked at once.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_MATCHES))
-
-    def rows(doc: np.ndarray, first: np.ndarray, last: np.ndarray, other: np.ndarray | None, passage: np.ndarray | None) -> pa.RecordBatch:
-        arrays = [pa.nulls(len(doc), t) if c is None else pa.array(c).cast(t) for c, t in zip((doc, first, last, other, passage), schema.types)]
-        return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begun = lead = None  # the partition's first passage; the first row of the passage at hand
-        for table in _gathered(batches):
-            passage, doc, at = (table[c].to_numpy().astype(np.int64) for c in ("passage", "doc_id", "at"))
-            if lead is None:
-                begun = passage[0]
-            else:
-                passage, doc, at = (np.r_[old, new] for old, new in zip(lead, (passage, doc, at)))
-            head = np.maximum.accumulate(np.where(_changes(passage), np.arange(len(passage)), 0))
-            lead = passage[head[-1]], doc[head[-1]], at[head[-1]]
-            edge = passage == begun
-            if edge.any():
-                yield rows(doc[edge], at[edge], at[edge] + LEAST, None, passage[edge])
-            found = ~edge & (doc != doc[head])
-            doc, at, other = doc[found], at[found], doc[head][found]
-            order = np.lexsort((at, other, doc))
-            doc, at, other = doc[order], at[order], other[order]
-            start = np.flatnonzero(_changes(doc, other) | np.r_[True, at[1:] > at[:-1] + LEAST][: len(at)])  # spans that touch are one
-            if len(start):
-                yield rows(doc[start], at[start], at[np.r_[start[1:], len(at)] - 1] + LEAST, other[start], None)
-        if lead is not None:
-            passage, doc, at = (np.array([x]) for x in lead)
-            yield rows(doc, at, at + LEAST, None, passage)
-
-    return candidates.mapInArrow(run, _MATCHES)
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows in tables of about COMPARED rows, none of them empty."""
-    held: list[pa.RecordBatch] = []
-    n = 0
-    for batch in batches:
-        held.append(batch)
-        n += len(batch)
-        if n >= COMPARED:
-            yield pa.Table.from_batches(held)
-            held, n = [], 0
-    if n:
-        yield pa.Table.from_batches(held)
+    kinds = suffixes.groupBy("kind").agg(F.min("doc_id").alias("doc_id"), F.max("windows").alias("windows"))
+    windows = kinds.select("kind", "doc_id", F.posexplode("windows").alias("low", "window"))
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("other"))
+    return windows.join(first, "window").groupBy("kind", "other").agg(F.min("low").alias("low"), (F.max("low") + LEAST).alias("high"))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -170,32 +127,21 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     shared_dir(documents.sparkSession)
     known = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    # split by range of passage and document, so that a passage of many documents fills several tasks
-    order = ["key", "passage", "doc_id"]
-    candidates = _candidates(known, _repeated_keys(known)).repartitionByRange(*order).sortWithinPartitions(*order)
-    found = _compare(candidates).checkpoint()
-    # two passages a partition at most
-    smallest = found.where("other IS NULL").groupBy("passage").agg(F.min("doc_id").alias("smallest"))
-    matches = found.join(F.broadcast(smallest), "passage", "left").withColumn("other", F.coalesce("other", "smallest"))
-    spans = matches.where("doc_id > other").groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"), F.array_sort(F.collect_set("other")).alias("also_in")
+    suffixes = _suffixes(known, _repeated_keys(known)).checkpoint()
+    matches = suffixes.select("doc_id", "at", "kind").join(_reaches(suffixes), "kind").where("doc_id > other").select(
+        "doc_id", (F.col("at") + F.col("low")).alias("first"), (F.col("at") + F.col("high")).alias("last"), "other"
     )
-    return spans.select("doc_id", _merged("spans").alias("passages"), "also_in")
-
-
-def _merged(spans: str) -> F.Column:
-    """Sorted spans with those that touch or overlap made one."""
-    end = lambda done: F.get(done, F.size(done) - 1)
-    return F.aggregate(
-        spans,
-        F.expr("cast(array() as array<struct<first: bigint, last: bigint>>)"),
-        lambda done, span: F.when(
-            F.coalesce(end(done)["last"] >= span["first"], F.lit(False)),
-            F.concat(
-                F.slice(done, F.lit(1), F.size(done) - 1),
-                F.array(F.struct(end(done)["first"].alias("first"), F.greatest(end(done)["last"], span["last"]).alias("last"))),
-            ),
-        ).otherwise(F.concat(done, F.array(span))),
+    # spans that touch or overlap are one: a new one begins behind all that came before
+    order = Window.partitionBy("doc_id").orderBy("first", "last", "other")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")
+    return (
+        matches.withColumn("begins", begins).withColumn("span", F.sum("begins").over(order))
+        .groupBy("doc_id", "span").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("other").alias("others"))
+        .groupBy("doc_id").agg(
+            F.array_sort(F.collect_list(F.struct("first", "last"))).alias("passages"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("others")))).alias("also_in"),
+        )
     )
 
 

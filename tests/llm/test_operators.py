@@ -142,8 +142,28 @@ def test_repeated_passages_equal_a_plain_search(spark):
     assert left[1].text.split() == [*prose(13, 5), *other] and left[7].text.split() == prose(16, 9)
 
 
-def test_repeated_passages_behind_many_shorter_lines(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "COMPARED", 7)  # so that a passage's rows are looked at in several steps
+def test_repeated_passages_of_few_words_and_periods(spark):
+    """Made-up texts cut from each other, some of which repeat a few words over and over."""
+    draw, base = random.Random(9), prose(70, 400)
+    texts = [" ".join(base), "a " * 300, "b " * 20 + "a " * 90, " ".join(["x", "y", "z"] * 50), " ".join(["y", "z", "x"] * 40)]
+    for _ in range(60):
+        cuts = [draw.randrange(340) for _ in range(4)]
+        texts.append(" ".join(w for c in cuts for w in [*base[c : c + draw.choice([49, 50, 51, 60])], *prose(draw.randrange(10**6), draw.randrange(3))]))
+    texts += [texts[7]] * 5
+    first, want = {}, {}
+    for i, t in enumerate(texts):
+        w = t.split()
+        grams = [tuple(w[j : j + 50]) for j in range(len(w) - 49)]
+        hit = [(j, first[g]) for j, g in enumerate(grams) if first.get(g, i) != i]
+        for g in grams:
+            first.setdefault(g, i)
+        if hit:
+            want[i] = sorted({k for j, _ in hit for k in range(j, j + 50)}), sorted({d for _, d in hit})
+    found = repeats.repeated_passages(frame(spark, texts).repartition(4)).collect()
+    assert {r.doc_id: ([k for p in r.passages for k in range(*p)], r.also_in) for r in found} == want
+
+
+def test_repeated_passages_behind_many_shorter_lines(spark):
     shared = prose(60, 60)
     lines = [" ".join([*prose(200 + i, 9), *shared[5:54], *prose(300 + i, 9)]) for i in range(12)]  # 49 words each
     twice = [*shared, *prose(61, 20), *shared[6:53], *prose(62, 20)]
