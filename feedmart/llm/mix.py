@@ -1,8 +1,8 @@
 """Mixing sources to target weights, with DataFrame functions only.
 
 The words of each source form one long stream, document after document in
-hashed order, cut into blocks of BLOCK_WORDS. The mix has shards of slots. For
-each shard, draws decide how many slots each source gets; a source's slots are
+hashed order, cut into blocks of equal length. The mix has shards of slots.
+Draws decide how many of a source's slots each shard gets; its slots are
 numbered over all shards and mapped to its blocks by a pseudorandom
 permutation, a new one for each time it runs through its blocks. Slots and
 blocks are then joined by source and block number.
@@ -19,9 +19,11 @@ from feedmart.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
+#: A source of fewer blocks is cut into shorter ones, down to a word, so that whole blocks can still meet its target.
+LEAST_BLOCKS = 20
 SHARD_SLOTS = 32_768
-#: Documents ordered in one task; a source of more is dealt over several units.
-UNIT_DOCUMENTS = 20_000
+#: Documents, and their words, ordered in one task; a source of more is dealt over several units.
+UNIT_DOCUMENTS, UNIT_WORDS = 20_000, 4_000_000
 #: Tables of at most so many short rows may go to all tasks; larger ones are joined by a shuffle.
 SMALL_ROWS = 100_000
 #: A source gives each of its blocks at most this often.
@@ -38,7 +40,7 @@ def sizes(documents: DataFrame) -> DataFrame:
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], share: float) -> DataFrame:
-    """Per source: source_no, source_size, n_documents and target, in words.
+    """Per source: source_no, source_size, n_documents, target in words, block_words and n_blocks.
 
     Sources take the weights in turn, by code point, null last. Together they
     get ``share`` times all words; none gets more than MOST_TIMES its own
@@ -60,7 +62,10 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float) ->
     return (
         found.withColumn("_level", level).withColumn("_level", F.max("_level").over(every))
         .withColumn("target", F.least("_most", F.col("_weight") * F.col("_level")))
-        .select("source", "source_no", "source_size", "n_documents", "target")
+        .withColumn("n_blocks", F.greatest(F.ceil(F.col("source_size") / BLOCK_WORDS), F.lit(LEAST_BLOCKS)))
+        .withColumn("block_words", F.greatest(F.ceil(F.col("source_size") / F.col("n_blocks")), F.lit(1)))
+        .withColumn("n_blocks", F.ceil(F.col("source_size") / F.col("block_words")))
+        .select("source", "source_no", "source_size", "n_documents", "target", "block_words", "n_blocks")
     )
 
 
@@ -75,13 +80,13 @@ def placed(sized: DataFrame, sources: DataFrame, units: DataFrame) -> DataFrame:
     return (
         _in_units(sized, sources).withColumn("_within", F.coalesce(F.sum("size").over(upto), F.lit(0)))
         .join(units, ["source_no", "_unit"]).withColumn("start", F.col("_before") + F.col("_within"))
-        .drop("_hash", "_unit", "_within", "_before", "n_documents")
+        .drop("_hash", "_unit", "_within", "_before", "n_documents", "n_blocks")
     )
 
 
 def _in_units(sized: DataFrame, sources: DataFrame) -> DataFrame:
     joined = sized.withColumnRenamed("source", "_source").join(sources, F.col("_source").eqNullSafe(F.col("source")))
-    unit = F.pmod("_hash", F.ceil(F.col("n_documents") / UNIT_DOCUMENTS))
+    unit = F.pmod("_hash", F.ceil(F.greatest(F.col("n_documents") / UNIT_DOCUMENTS, F.col("source_size") / UNIT_WORDS)))
     return joined.drop("_source").withColumn("_hash", F.xxhash64("doc_id", "size")).withColumn("_unit", unit)
 
 
@@ -96,47 +101,27 @@ def unit_offsets(sized: DataFrame, sources: DataFrame) -> DataFrame:
 def slots(sources: DataFrame) -> DataFrame:
     """One row per slot of the mix: shard, position (to sort by within the shard), source_no, block.
 
-    A shard's slots are drawn from the sources' shares of the targets, one
-    draw in each of as many equal strata, so that the counts stay within one
-    of what is expected. The few slots by which a source would be used more
-    than MOST_TIMES stay empty.
+    A source gets as many slots as its blocks need to hold its target, and each
+    is dealt to a shard at random. So a shard's counts are multinomial, while
+    the totals, also those of small sources, are exact.
     """
-    every, upto = Window.partitionBy(), Window.orderBy("source_no")
-    total = F.sum("target").over(every)
-    n_slots = F.round(total / BLOCK_WORDS).cast("bigint")
-    shares = (
-        sources.where("source_size > 0")
-        .select(
-            "source_no", F.ceil(F.col("source_size") / BLOCK_WORDS).alias("n_blocks"), n_slots.alias("n_slots"),
-            (F.sum("target").over(upto) / total).alias("high"), (F.col("target") / total).alias("_share"),
-            (F.col("source_no") == F.max("source_no").over(every)).alias("_last"),
-        )
-        .withColumn("low", F.coalesce(F.lag("high").over(upto), F.lit(0.0)))
-        .withColumn("high", F.when(F.col("_last"), 1.0).otherwise(F.col("high")))
-    )
-    shards = shares.where("n_slots > 0").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n_slots") - 1) / SHARD_SLOTS)))
-    ).withColumn("_n", F.least(F.lit(SHARD_SLOTS), F.col("n_slots") - F.col("shard") * SHARD_SLOTS))
-
-    def drawn_below(share: str) -> Column:
-        """Draws of the shard that fall below this share: all whole strata, and perhaps one more."""
-        at = F.col(share) * F.col("_n")
-        chance = F.pmod(F.xxhash64("shard", F.floor(at)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-        return F.floor(at) + (chance < at - F.floor(at)).cast("bigint")
-
-    earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    counts = shards.withColumn("_count", drawn_below("high") - drawn_below("low")).withColumn(
-        "_first", F.coalesce(F.sum("_count").over(earlier), F.lit(0))
+    n_slots = F.round(F.col("target") * F.col("n_blocks") / F.col("source_size")).cast("bigint")
+    each = sources.where("source_size > 0").select(
+        "source_no", "n_blocks", F.least(n_slots, F.col("n_blocks") * MOST_TIMES).alias("n_slots")
+    ).where("n_slots > 0")
+    shards = F.ceil(F.sum("n_slots").over(Window.partitionBy()) / SHARD_SLOTS)
+    runs = each.withColumn("n_shards", shards).withColumn(
+        "first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_slots") - 1, F.lit(SHARD_SLOTS).cast("bigint")))
     )
     tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows here, but many slots come of them
-    each = (
-        counts.where("_count > 0").repartition(tasks, "source_no", "shard")
-        .withColumn("_k", F.explode(F.sequence("_first", F.col("_first") + F.col("_count") - 1)))
-        .withColumn("_time", F.floor(F.col("_k") / F.col("n_blocks"))).where(F.col("_time") < MOST_TIMES)
+    numbered = (
+        runs.repartition(tasks, "source_no", "first")
+        .withColumn("k", F.explode(F.sequence("first", F.least(F.col("first") + SHARD_SLOTS, F.col("n_slots")) - 1)))
+        .withColumn("time", F.floor(F.col("k") / F.col("n_blocks")))
     )
-    return each.select(
-        "shard", F.xxhash64("source_no", "_k").alias("position"), "source_no",
-        permuted(F.pmod("_k", "n_blocks"), F.col("n_blocks"), F.xxhash64("source_no", "_time")).alias("block"),
+    return numbered.select(
+        F.pmod(F.xxhash64("k", "source_no"), "n_shards").alias("shard"), F.xxhash64("source_no", "k").alias("position"), "source_no",
+        permuted(F.pmod("k", "n_blocks"), F.col("n_blocks"), F.xxhash64("source_no", "time")).alias("block"),
     )
 
 
@@ -154,11 +139,12 @@ def permuted(index: Column, n: Column, key: Column, rounds: int = 16) -> Column:
 def blocks(stream: DataFrame) -> DataFrame:
     """The blocks of each source: source_no, block, and parts (start, doc_id, n_words, text) in order."""
     words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    first, last = F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
+    width = F.col("block_words")
+    first, last = F.floor(F.col("start") / width), F.floor((F.col("start") + F.col("size") - 1) / width)
 
     def part(block: Column) -> Column:
-        begin = F.greatest(block * BLOCK_WORDS - F.col("start"), F.lit(0)).cast("int")
-        end = F.least((block + 1) * BLOCK_WORDS - F.col("start"), F.col("size")).cast("int")
+        begin = F.greatest(block * width - F.col("start"), F.lit(0)).cast("int")
+        end = F.least((block + 1) * width - F.col("start"), F.col("size")).cast("int")
         text = F.array_join(F.slice("_words", begin + 1, end - begin), "")
         return F.struct(block.alias("block"), (end - begin).cast("bigint").alias("n_words"), text.alias("text"))
 

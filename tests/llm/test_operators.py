@@ -195,6 +195,24 @@ def test_mix_meets_targets_and_takes_no_text_more_than_twice(spark):
     assert mix.mixed_blocks(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+@pytest.mark.parametrize("big", [0, 40_000])
+def test_small_sources_come_near_their_targets(spark, big):
+    """Targets worked out here: weights 3, 1, 2 in turn, at most twice the source's size, the excess dealt again."""
+    size = {"a": 20, "b": 130, "c": 300, "d": big, "e": 1}
+    size = {s: n for s, n in size.items() if n}
+    weight = dict(zip(size, [3, 1, 2, 3, 1]))
+    target, left = {}, 1.5 * sum(size.values())
+    while len(target) < len(size):
+        rest = {s: left * weight[s] / sum(w for x, w in weight.items() if x not in target) for s in size if s not in target}
+        full = {s: 2 * size[s] for s, n in rest.items() if n > 2 * size[s]}
+        target |= full or rest
+        left -= sum(full.values())
+    rows = [(i, " ".join(prose(i, min(500, n - k))), s) for i, (s, n, k) in enumerate((s, n, k) for s, n in size.items() for k in range(0, n, 500))]
+    mixed, _ = mix.mix(spark.createDataFrame(rows, DOCUMENTS))
+    taken = {r.source: r.n for r in mixed.select("source", F.explode("parts").alias("p")).groupBy("source").agg(F.sum("p.n_words").alias("n")).collect()}
+    assert all(abs(taken[s] - t) <= max(0.1 * t, 1) for s, t in target.items()), (taken, target)
+
+
 def test_permuted_is_a_permutation(spark):
     for n in (1, 2, 97):
         got = spark.range(n).select(mix.permuted(F.col("id"), F.lit(n).cast("bigint"), F.lit(5).cast("bigint")).alias("x")).collect()
