@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -334,3 +335,23 @@ def test_main_text_without_article_drops_what_a_host_repeats(spark):
     rows.append((2, "http://elsewhere/", f"<div>{frame_words}</div><div>{own[2]}</div>"))
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()
     assert [r.text for r in got] == [own[0], own[1], f"{frame_words} {own[2]}"]
+
+
+def test_main_text_keeps_articles_that_pages_share(spark):
+    """Made-up pages without an article element: one text at two addresses, a line that a few of many pages share, a menu on all."""
+    menu, line = " ".join(prose(80, 9)), " ".join(prose(81, 15))
+    own = [" ".join(prose(90 + i, 30)) for i in range(9)]
+    page = lambda *blocks: "".join(f"<div>{b}</div>" for b in blocks)
+    rows = [(i, f"http://h/{i}", page(menu, own[i], *[line] * (i < 3))) for i in range(9)]
+    rows += [(20, "http://h/again", rows[5][2]), (30, "http://two/a", page(own[0])), (31, "http://two/b", page(own[0])), (32, "http://none/", None)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    want = {i: " ".join([own[i], *[line] * (i < 3)]) for i in range(9)}
+    assert found == want | {20: own[5], 30: own[0], 31: own[0], 32: ""}
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.monotonic()
+    assert main_text.page_blocks("<p>text</p>" + "<a " * 350_000)[0][0] == "text"
+    assert main_text.page_blocks("<p>text</p>" + "<a '" * 250_000 + "> end")[0][0] == "text"
+    assert time.monotonic() - started < 3
+    assert main_text.page_blocks("<p title='a>b'>one</p><p title=\"two>three</p> < 4 <!-- five")[0] == ["one", "three", "< 4"]
