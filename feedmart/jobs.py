@@ -11,6 +11,7 @@ from the tables under ``root``, which are never modified.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from feedmart.operators import merge as k
 from feedmart.operators import quality as q
 from feedmart.operators import reconcile
 from feedmart.operators import validate as v
-from feedmart.plans import cycle, daily, ingest, marts, monitoring, pages, stories
+from feedmart.plans import cycle, daily, ingest, insights, marts, monitoring, pages, stories
 from feedmart.plans import models as m
 from feedmart.plans import reports as r
 from feedmart.session import configure, new_workspace, shared_dir
@@ -314,6 +315,23 @@ def build_repo_catalog(spark, root):
     return wh.table("github_repos_raw")
 
 
+def activity_anomalies(spark, root):
+    return insights.activity_anomalies(_t(spark, root, "github_events_raw"))
+
+
+def commit_history(spark, root):
+    return insights.store_commits(_workspace(spark, root, "commits", ()), _t(spark, root, "gh_event_feed"))
+
+
+def profile_warehouse(spark, root):
+    names = ("github_events_raw", "github_repos_raw", "hn_stories_raw", "ingestion_log")
+    return reduce(DataFrame.unionByName, [insights.profile_table(n, _t(spark, root, n)) for n in names])
+
+
+def shared_topics(spark, root):
+    return insights.shared_topics(_t(spark, root, "github_events_raw"), _t(spark, root, "hn_stories_raw"))
+
+
 def daily_star_gainers(spark, root):
     return repos.daily_star_gainers(_t(spark, root, "github_events_raw"), _t(spark, root, "github_repos_raw"))
 

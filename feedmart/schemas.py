@@ -172,6 +172,11 @@ LIVE_TRENDING_REPOS = _schema(
     ("hour", TimestampNTZType()), ("rank", IntegerType()), ("repo_name", StringType()), ("events", LongType()), ("people", LongType())
 )
 
+GITHUB_COMMITS = _schema(
+    ("sha", StringType()), ("repo_name", StringType()), ("author_name", StringType()), ("message", StringType()),
+    ("event_id", StringType()), ("pushed_at", TimestampNTZType()), ("pushes", LongType()),
+)
+
 TABLES: dict[str, StructType] = {
     "gh_event_feed": GH_EVENT_FEED,
     "gh_event_pages": GH_EVENT_PAGES,
@@ -184,6 +189,7 @@ TABLES: dict[str, StructType] = {
     "ingestion_log": INGESTION_LOG,
     "github_event_sightings": GITHUB_EVENT_SIGHTINGS,
     "hn_story_sightings": HN_STORY_SIGHTINGS,
+    "github_commits": GITHUB_COMMITS,
     "repo_hours": REPO_HOURS,
     "live_trending_repos": LIVE_TRENDING_REPOS,
 }

@@ -30,6 +30,7 @@ PARTS = {
     "mart_combined_activity_by_day": ("activity_date", "date_format(activity_date, 'yyyy-MM-dd')"),
     "live_trending_repos": ("hour", "date_format(hour, 'yyyy-MM-dd')"),
     "github_repos_raw": ("repo_id", "pmod(xxhash64(repo_id), 64)"),
+    "github_commits": ("sha", "pmod(xxhash64(sha), 64)"),
 }
 
 
