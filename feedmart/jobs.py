@@ -300,6 +300,10 @@ def story_versions(spark, root):
     return stories.story_versions(_t(spark, root, "hn_story_feed"))
 
 
+def story_score_forecast(spark, root):
+    return stories.story_score_forecast(_t(spark, root, "hn_story_feed"))
+
+
 def story_reposts(spark, root):
     return stories.story_reposts(_t(spark, root, "hn_stories_raw"))
 

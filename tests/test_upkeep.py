@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import re
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -18,6 +20,7 @@ from feedmart.sources import repos
 from feedmart.sources.warehouse import Warehouse, read_input
 from feedmart.streaming import trending
 from tests import brute
+from tests.conftest import data_dir
 from tests.test_streaming import land_by_poll
 
 CLOCK = dt.datetime(2024, 6, 1, 12)
@@ -183,6 +186,36 @@ def test_story_reposts(spark, root):
     assert values(jobs.story_reposts(spark, root)) == expected
 
 
+def first_and_later(root):
+    history = defaultdict(list)
+    records = brute.rows(root, "hn_story_feed")
+    for poll, landed in brute.by_poll(records).items():
+        times = {r["id"]: r["fetched_at"] for r in reversed(landed)}
+        for s in brute.validate_stories(landed)[0]:
+            history[s["hn_id"]].append((times[s["hn_id"]], poll, s["score"]))
+    held_from = max(r["fetched_at"] for r in records) - dt.timedelta(hours=72)
+    out = {}
+    for i, seen in history.items():
+        start = min(seen)
+        later = min((x for x in seen if x[0] >= start[0] + dt.timedelta(hours=12)), default=None)
+        out[i] = (start[0], start[2], later and later[2], start[0] >= held_from), later and later[0] < held_from
+    return out
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.1"])
+def test_story_score_forecast(spark, odd_root, scale):
+    root = odd_root if scale == "odd" else str(data_dir() / scale)
+    want, rows = first_and_later(root), jobs.story_score_forecast(spark, root).collect()
+    assert {r.hn_id: tuple(r)[1:5] for r in rows} == {i: w for i, (w, _) in want.items()} and len(rows) == len(want)
+    assert all(math.isfinite(r.forecast) for r in rows)
+    size = lambda x: math.log1p(max(x, 0))
+    known = [size(w[2]) - size(w[1]) for w, learned in want.values() if learned]
+    held_out = [r for r in rows if r.held_out and r.outcome is not None]
+    if scale == "sf0.1":
+        plain = statistics.mean(abs(size(r.start_score) + statistics.median(known) - size(r.outcome)) for r in held_out)
+        assert len(known) >= 200 and statistics.mean(abs(size(r.forecast) - size(r.outcome)) for r in held_out) < 0.7 * plain
+
+
 # ---------------------------------------------------------------- guarded load
 
 
