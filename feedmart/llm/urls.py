@@ -2,9 +2,9 @@
 
 Names in hosts are often words run together. A unigram model of words splits
 them (the likeliest split, by Viterbi), and multinomial naive Bayes scores the
-words of host and path. It learns from the URLs themselves: those with a word
-of BLOCKED_WORDS in the host are examples of what to block, the others of what
-to allow; so it also learns the words that come with them.
+words of host and path. It learns from labelled URLs. Without any, it learns
+from the URLs at hand: those with a word of BLOCKED_WORDS in the host are
+examples of what to block, the others of what to allow.
 """
 
 from __future__ import annotations
@@ -83,12 +83,15 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     return map_text(names.join(known, "name", "left"), "words array<string>", split, keep=["name"], text="name", also=["known"])
 
 
-def word_scores(words: DataFrame) -> DataFrame:
-    """Per word, the log of how much likelier it is in a URL to block. ``words`` has them for ``n`` URLs each."""
-    by_hand = words.sparkSession.createDataFrame([(w,) for w in BLOCKED_WORDS], "word string")
-    counted = words.select("marked", "n", F.explode("words").alias("word")).groupBy("word").agg(
-        F.sum(F.when(F.col("marked"), F.col("n")).otherwise(0)).alias("bad"),
-        F.sum(F.when(F.col("marked"), 0).otherwise(F.col("n"))).alias("good"),
+def word_scores(words: DataFrame, by_hand: Sequence[str]) -> DataFrame:
+    """Per word, the log of how much likelier it is in a URL to block.
+
+    ``words`` has those of each address, with how many ``bad`` and ``good``
+    URLs have it. Words of ``by_hand`` that no URL has count as bad.
+    """
+    by_hand = words.sparkSession.createDataFrame([(w,) for w in by_hand], "word string")
+    counted = words.select("bad", "good", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("bad").alias("bad"), F.sum("good").alias("good")
     )
     unseen = by_hand.join(counted, "word", "left_anti").select("word", F.lit(1).alias("bad"), F.lit(0).alias("good"))
     every = counted.unionByName(unseen)
@@ -96,10 +99,15 @@ def word_scores(words: DataFrame) -> DataFrame:
     return every.select("word", (F.log((F.col("bad") + 1) / bad) - F.log((F.col("good") + 1) / good)).alias("word_score"))
 
 
-def _address_scores(parts: DataFrame, texts: DataFrame) -> tuple[DataFrame, float]:
+def _address_scores(parts: DataFrame, texts: DataFrame, labelled: DataFrame | None) -> tuple[DataFrame, float]:
     """The score of each distinct host and path that has letters, and the score that all URLs start with."""
+    urls = parts.select("host", "path")
+    if labelled is not None:
+        known = labelled.where("blocked IS NOT NULL").select(*[c.alias(n) for c, n in zip(host_and_path(), ("host", "path"))], "blocked")
+        told = known.groupBy("host", "path").agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")).checkpoint()
+        urls = urls.unionByName(told.select("host", "path"))
     of = lambda part, host: F.transform(_letter_runs(part), lambda w: F.struct(w.alias("name"), F.lit(host).alias("in_host")))
-    runs = parts.groupBy("host", "path").agg(F.count("*").alias("n")).select(
+    runs = urls.groupBy("host", "path").agg(F.count("*").alias("n")).select(
         "host", "path", "n", F.explode(F.concat(of("host", True), of("path", False))).alias("r")
     ).select("host", "path", "n", "r.*")
     split = split_names(runs.select("name").distinct(), word_counts(texts).checkpoint())
@@ -107,27 +115,36 @@ def _address_scores(parts: DataFrame, texts: DataFrame) -> tuple[DataFrame, floa
     words = runs.join(split, "name").groupBy("host", "path", "n").agg(
         F.flatten(F.collect_list("words")).alias("words"), F.bool_or(blocked).alias("marked")
     ).checkpoint()
-    marked = words.where("marked").agg(F.sum("n")).first()[0] or 0
-    start = log((marked + 1) / (parts.count() - marked + 1))
-    scored = words.select("host", "path", F.explode("words").alias("word")).join(word_scores(words), "word").groupBy("host", "path")
+    if labelled is None:
+        taught = words.select("words", F.when(F.col("marked"), F.col("n")).otherwise(0).alias("bad"), F.when(F.col("marked"), 0).otherwise(F.col("n")).alias("good"))
+        bad = taught.agg(F.sum("bad")).first()[0] or 0
+        good = parts.count() - bad
+    else:
+        taught = words.join(told, ["host", "path"])
+        bad, good = (n or 0 for n in told.agg(F.sum("bad"), F.sum("good")).first())
+    start = log((bad + 1) / (good + 1))
+    of_word = word_scores(taught, BLOCKED_WORDS if labelled is None else ())
+    scored = words.select("host", "path", F.explode("words").alias("word")).join(of_word, "word").groupBy("host", "path")
     # added in order of size, so that equal URLs have equal scores in every run
     added = F.aggregate(F.array_sort(F.collect_list("word_score")), F.lit(start), lambda done, x: done + x)
     return scored.agg(added.alias("score")), start
 
 
-def judge_urls(pages: DataFrame, texts: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, texts: DataFrame, rules: Sequence[tuple[str, str, str]], labelled: DataFrame | None = None
+) -> DataFrame:
     """Per page: page_id, host, path, rule and verdict (allow or block).
 
     ``rules`` are (verdict, host, start of the path). A rule fits its host and
     all subdomains; of several that fit, the longest wins, and its verdict
-    stands. Other URLs get the word model's, learned from all pages and from
-    the words of ``texts``. A URL without words, or null, is judged by how
+    stands. Other URLs get the word model's, learned from ``labelled`` (url,
+    blocked), or without it from all pages, and from the words of ``texts``. A URL without words, or null, is judged by how
     common URLs to block are.
     """
     shared_dir(pages.sparkSession)
     host, path = host_and_path()
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    scores, start = _address_scores(parts, texts)
+    scores, start = _address_scores(parts, texts, labelled)
     scored = parts.join(scores, ["host", "path"], "left").withColumn("score", F.coalesce("score", F.lit(start)))
     rule = verdict = F.lit(None).cast("string")
     for action, name, begin in sorted(rules, key=lambda r: len(r[1] + r[2])):

@@ -236,6 +236,18 @@ def test_url_rules_and_word_model(spark):
     assert (got[104].rule, got[104].verdict) == ("org/", "block")
 
 
+def test_labelled_urls_teach_what_to_block(spark):
+    """Made-up labels: hosts about gold are bad, though no listed word tells so; one about poker is good."""
+    labels = [(f"http://goldrush{w}.org/{i}", True) for i, w in enumerate(["now", "today", "win"] * 5)]
+    labels += [(f"http://garden{w}.org/", False) for w in ["now", "today", "poker"] * 5] + [(None, True), ("http://x.org", None)]
+    pages = spark.createDataFrame([(0, "http://freegoldrush.org/"), (1, "http://pokergarden.org/"), (2, None), (3, "http://garden.org/now")], "page_id bigint, url string")
+    texts = frame(spark, ["gold rush garden now today free win poker " * 3])
+    got = urls.judge_urls(pages, texts, [], spark.createDataFrame(labels, "url string, blocked boolean")).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "allow", "block", "allow"]
+    empty = urls.judge_urls(pages, texts, [], spark.createDataFrame([], "url string, blocked boolean")).collect()
+    assert {r.verdict for r in empty} == {"allow"}
+
+
 def test_rare_words_split_names_too(spark):
     letters = "abcdefghijklmnop"
     usual = [f"{a}{b}{c}{d}" for a in letters for b in letters for c in letters for d in letters][:60_000]
