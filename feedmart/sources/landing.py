@@ -54,15 +54,15 @@ def read_event_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
     )
     read = pages.where(in_range).join(first_bad, "poll_id").where(F.col("page") < F.col("_stop"))
     # Both an object and a string that holds one's text come out as text here; only an object has a field.
-    # Pages without any string that begins with a brace need no second look.
-    no_such_string = ~F.col("body").rlike(r'"\s*\{')
-    is_object = no_such_string | F.expr("get_json_object(body, concat('$[', position, '].id'))").isNotNull()
+    # Pages without any string that begins with a brace need no second look, and bodies aren't copied to each event.
+    named = F.expr("transform(sequence(0, json_array_length(body) - 1), i -> get_json_object(body, concat('$[', i, '].id')) IS NOT NULL)")
+    read = read.withColumn("_objects", F.when(F.col("body").rlike(r'"\s*\{'), named))
     events = read.select(
         "poll_id",
         "page",
-        "body",
+        "_objects",
         F.posexplode(F.from_json("body", "array<string>")).alias("position", "text"),
-    ).where(F.col("text").startswith("{") & is_object).select(
+    ).where(F.col("text").startswith("{") & F.coalesce(F.get("_objects", F.col("position")), F.lit(True))).select(
         "poll_id", "page", "position", _parsed(F.col("text"), PAGE_EVENT).alias("e")
     ).select(
         "poll_id",
