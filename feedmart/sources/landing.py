@@ -56,7 +56,8 @@ def read_event_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
     # Both an object and a string that holds one's text come out as text here; only an object has a field.
     # Pages without any string that begins with a brace need no second look, and bodies aren't copied to each event.
     named = F.expr("transform(sequence(0, json_array_length(body) - 1), i -> get_json_object(body, concat('$[', i, '].id')) IS NOT NULL)")
-    read = read.withColumn("_objects", F.when(F.col("body").rlike(r'"\s*\{'), named))
+    brace = F.contains("body", F.lit('"{')) | F.contains("body", F.lit('"\\u007'))  # as it is, or escaped
+    read = read.withColumn("_objects", F.when(brace, named))
     events = read.select(
         "poll_id",
         "page",

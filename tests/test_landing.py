@@ -110,7 +110,7 @@ def test_odd_elements_and_quoted_numbers(spark):
 def test_text_of_an_object_is_no_event(spark):
     """Made-up pages whose elements are strings that hold an object's text, beside real objects."""
     pages = spark.createDataFrame([
-        _page(1, 1, 200, ['{"id":"9"}']),
+        _page(1, 1, 200, ['{"id":"9"}']), _page(3, 1, 200, r'["\u007b\"id\":\"9\"}"]'),
         _page(2, 1, 200, ['{"id":"9"}', {"id": "1", "type": "T", "payload": {"text": '{"id":"8"}'}}, [], 3, None, {"id": 7}]),
     ], GH_EVENT_PAGES)
     assert {(r.poll_id, r.position, r.id) for r in read_event_pages(pages).collect()} == {(2, 1, "1"), (2, 5, "7")}
