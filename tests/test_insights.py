@@ -9,7 +9,6 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedmart import jobs
 from feedmart.plans import insights
