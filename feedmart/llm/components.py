@@ -5,7 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.session import shared_dir
+from feedmart.session import new_workspace
+
+
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """The table written to the shared folder and read back.
+
+    A checkpoint keeps the plan's size estimates, which joins multiply in each
+    step of a loop; files have their real size.
+    """
+    folder = new_workspace(table.sparkSession, label)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    """Per ``a``, its smallest ``b``. Kept as a table, so that a join with it can split the rows of a node with many links."""
+    return stored(links.groupBy("a").agg(F.min("b").alias("low")), "neighbours")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -18,19 +34,14 @@ def components(links: DataFrame) -> DataFrame:
     smallest. A node's neighbours are never gathered: its smallest one comes
     from a pre-aggregated minimum and is joined back.
     """
-    shared_dir(links.sparkSession)
     state = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state, before = state.checkpoint(), None
+    state, before = stored(state, "links"), None
     while True:
-        both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        state = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = state.groupBy("a").agg(F.min("b").alias("low"))
-        joined = state.join(low, "a")
-        state = (
-            joined.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-            .select("e.*").where("a <> b").distinct().checkpoint()
-        )
+        low = _smallest_neighbours(state).withColumnRenamed("a", "b")
+        state = stored(state.join(low, "b", "left").select("a", F.coalesce("low", "b").alias("b")).distinct(), "links")
+        low = _smallest_neighbours(state)
+        others = state.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        state = stored(low.withColumnRenamed("low", "b").unionByName(others).distinct(), "links")
         now = state.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return state.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.components import components
+from feedmart.llm.components import components, stored
 from feedmart.llm.tokens import NOT_SPACE, map_text, mix, runs, split_words
 from feedmart.session import shared_dir
 
@@ -28,8 +28,10 @@ BUCKETS = 96
 MANTISSA_BITS = 10
 #: Buckets in a band. At a similarity of 0.85, a band agrees with a chance of 0.85^4, and all 24 fail to once in 5e7 pairs.
 BAND = 4
-#: Nodes compared at once; larger groups are split into blocks, and pairs of blocks meet in tasks of their own.
+#: Nodes compared at once; larger groups are split into blocks.
 BLOCK = 1000
+#: About so many nodes of a large group are in all of its blocks, so that what is like them gets connected.
+SHOWN = 16
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> list[np.ndarray]:
@@ -75,29 +77,65 @@ def sketched(documents: DataFrame, words_each: int = 3) -> DataFrame:
     return map_text(documents, "n_shingles bigint, node bigint, registers binary", columns, keep=["doc_id"])
 
 
-def in_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Only rows whose key others share, dealt to tasks in blocks that keep a group's tasks small.
+def in_blocks(members: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """Deal the nodes of each group to blocks of about BLOCK; each block of a group also gets the same few of its nodes.
 
-    A group of up to BLOCK rows is one block. A larger one is split by a hash
-    of the node into parts, and every two parts meet in one block.
+    ``sizes`` has the number of nodes, ``_n``, of each group of two or more.
     """
-    groups = rows.groupBy(key).agg(F.count("node").alias("_n")).where("_n > 1")
-    parts = F.ceil(F.col("_n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("_parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1))
-    return (
-        rows.join(groups, key)
-        .withColumn("_parts", parts.cast("bigint")).withColumn("_own", own).withColumn("_other", other)
-        .withColumn("_block", F.least("_own", "_other") * F.col("_parts") + F.greatest("_own", "_other"))
-        .drop("_n", "_parts", "_own", "_other")
+    parts = F.ceil(F.col("_n") / BLOCK)
+    shown = (parts > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("_n") / SHOWN)) == 0)
+    blocks = F.when(shown, F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), parts)))
+    return members.join(sizes, key).select(key, "node", F.explode(blocks).alias("_block"))
+
+
+def still_apart(members: DataFrame, key: str, sizes: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks in which those nodes of large groups meet that ``links`` do not connect yet.
+
+    The largest connected part of a group is the main one. All others meet each
+    other and the main one, whose nodes need not meet among themselves. A
+    group that is connected as a whole gives no rows.
+    """
+    large = sizes.where(F.col("_n") > BLOCK)
+    joined = members.join(large.select(key), key).join(components(links).toDF("node", "_part"), "node", "left")
+    found = stored(joined.select(key, "node", F.coalesce("_part", "node").alias("_part")), "parts")
+    main = (
+        found.groupBy(key, "_part").agg(F.count("*").alias("_n")).groupBy(key)
+        .agg(F.max(F.struct("_n", "_part")).alias("_main"), F.sum("_n").alias("_all")).where("_all > _main._n")
+    )
+    n_main, n_rest = F.ceil(F.col("_main._n") / BLOCK), F.ceil((F.col("_all") - F.col("_main._n")) / BLOCK)
+    upto = lambda n: F.sequence(F.lit(0).cast("bigint"), n - 1)
+    own = lambda n: F.pmod(F.xxhash64("node"), n)
+    with_main = lambda i, j: n_rest * (n_rest + i) + j
+    of_main = F.transform(upto(n_rest), lambda j: with_main(own(n_main), j))
+    of_rest = F.concat(
+        F.transform(upto(n_rest), lambda j: F.least(own(n_rest), j) * n_rest + F.greatest(own(n_rest), j)),
+        F.transform(upto(n_main), lambda i: with_main(i, own(n_rest))),
     )
+    blocks = F.when(F.col("_part") == F.col("_main._part"), of_main).otherwise(of_rest)
+    return found.join(main, key).select(key, "node", F.explode(blocks).alias("_block"))
 
 
 #: Takes some nodes and the bytes kept for each; gives links between them.
 LinksOf = Callable[[np.ndarray, np.ndarray], list[tuple[int, int]]]
 
 
-def linked_in_groups(rows: DataFrame, key: str, value: str, links_of: LinksOf) -> DataFrame:
+def linked_in_groups(members: DataFrame, key: str, values: DataFrame, value: str, links_of: LinksOf) -> DataFrame:
+    """Links (a, b) that connect what ``links_of`` links within each group of ``members`` (node, and ``key`` of the group).
+
+    ``values`` has the bytes to compare for each node. Large groups are mostly
+    close copies, which their first blocks connect; only what these leave
+    apart is compared again.
+    """
+    sizes = stored(members.groupBy(key).agg(F.count("node").alias("_n")).where("_n > 1"), "sizes")
+    links = linked_in_blocks(in_blocks(members, key, sizes).join(values, "node"), key, value, links_of)
+    if sizes.where(F.col("_n") > BLOCK).isEmpty():
+        return links
+    links = stored(links, "links")
+    apart = still_apart(members, key, sizes, links)
+    return links.unionByName(linked_in_blocks(apart.join(values, "node"), key, value, links_of))
+
+
+def linked_in_blocks(rows: DataFrame, key: str, value: str, links_of: LinksOf) -> DataFrame:
     """Links (a, b) that ``links_of`` finds among the rows of each block of each key."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,12 +248,9 @@ def near_copies(documents: DataFrame, words_each: int = 3, percent: int = 85) ->
     bands = [F.hex(F.substring("registers", 2 * BAND * i + 1, 2 * BAND)) for i in range(BUCKETS // BAND)]
     keys = nodes.select("node", F.posexplode(F.array(*bands))).where(F.col("col") != empty)
     keys = keys.select("node", F.xxhash64("pos", "col").alias("band"))
-    loose = linked_in_groups(in_blocks(keys, "band").join(nodes.drop("doc_id"), "node"), "band", "registers", _alike(percent / 100))
-    clusters = components(loose)
-
+    clusters = components(linked_in_groups(keys, "band", nodes.drop("doc_id"), "registers", _alike(percent / 100)))
     wanted = clusters.join(nodes.drop("registers"), "node")
 
-
     def whole_sets(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts, words_each)
         return [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([node_of(s) for s in sets], pa.int64())]
@@ -223,9 +258,9 @@ def near_copies(documents: DataFrame, words_each: int = 3, percent: int = 85) ->
     # an id may belong to several texts; only the one that the node stands for counts
     whole = map_text(
         documents.select("doc_id", "text").join(wanted, "doc_id"), "shingles binary, own bigint", whole_sets,
-        keep=["node", "component"],
-    ).where("own = node")
-    links = linked_in_groups(in_blocks(whole, "component"), "component", "shingles", _similar(percent))
+        keep=["node"],
+    ).where("own = node").select("node", "shingles")
+    links = linked_in_groups(clusters, "component", whole, "shingles", _similar(percent))
     joined = own.drop("registers").join(components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     ).drop("node")
