@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart.llm import chat, chunks, decontaminate, licenses, main_text, mix, near_copies, quality, repeats, urls
+from feedmart.llm import components as graph
 from feedmart.llm.components import components
 
 DOCUMENTS = "doc_id bigint, text string, source string"
@@ -121,6 +122,21 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)} | {200: 200, 201: 200}
 
 
+def test_components_that_are_stars_take_one_look(spark, monkeypatch):
+    written, stored = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda table, label: written.append(label) or stored(table, label))
+    links = spark.createDataFrame([(i, i % 5) for i in range(5, 90)], "a bigint, b bigint")
+    found = components(links)
+    assert {r.node: r.component for r in found.collect()} == {i: i % 5 for i in range(90)}
+    assert len(written) <= 3
+
+
+def test_texts_that_are_not_compared_are_left_out_before_the_join(spark):
+    rows, wanted = frame(spark, ["some text"] * 2000), spark.range(0, 2000, 10).toDF("doc_id")
+    found = {r.doc_id for r in near_copies._likely_among(rows, wanted, "doc_id").collect()}
+    assert found >= set(range(0, 2000, 10)) and len(found) < 220
+
+
 # ---------------------------------------------------------------- repeated passages
 
 
