@@ -108,6 +108,17 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch, block):
     assert [(r.component_id, r.n_shingles) for r in got] == list(zip(want, sizes))
 
 
+def test_large_groups_are_connected_by_their_own_links(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 50)
+    monkeypatch.setattr(near_copies, "components", None)  # no search through all groups
+    members = spark.range(400).select(F.xxhash64("id").alias("node"), F.lit(1).cast("bigint").alias("band"))
+    values = members.select("node", F.lit(b"x").alias("value"))
+    links = near_copies.linked_in_groups(members, "band", values, "value", lambda nodes, _: np.full(len(nodes), nodes.min()))
+    smallest = members.agg(F.min("node")).first()[0]
+    found = links.distinct().collect()
+    assert len(found) == 399 and {r.b for r in found} == {smallest}
+
+
 def test_one_of_each_group_stays(spark):
     same = " ".join(prose(6, 50))
     rows = [(3, same, "a"), (1, same + " end", "a"), (1, same + " end", "a"), (9, "other", None), (None, same, "b")]
